@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from fleetwh.functions.time import day_index, hour_index
 from fleetwh.operators.keys import encode_keys
+from fleetwh.operators.ordered import running_totals_in_key
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def asof_join(
@@ -25,7 +28,7 @@ def asof_join(
     payload: list[str],
     name: str,
     strict: bool = False,
-    mark_tie_order: list[Column] | None = None,
+    mark_tie_order: list[tuple[str, str]] | None = None,
     bucket=day_index,
 ) -> DataFrame:
     """Attach to each point the latest mark of its key at or before its time.
@@ -50,13 +53,13 @@ def asof_join(
         F.lit(1 if strict else 0).alias("_kind"),
         F.lit(None).cast(p.schema["_point"].dataType).alias("_point"),
         F.struct(*payload).alias("_mark"),
-        *[t.alias(f"_tie{i}") for i, t in enumerate(ties)],
+        *[F.col(c).alias(f"_tie{i}") for i, (c, _) in enumerate(ties)],
     ).where(F.col("_t").isNotNull())
     for i in range(len(ties)):
         p = p.withColumn(f"_tie{i}", F.lit(None).cast(m.schema[f"_tie{i}"].dataType))
     u, ks = encode_keys(p.unionByName(m), [f"_key{i}" for i in range(len(point_keys))])
     u = u.withColumn("_bk", bucket(F.col("_t")))
-    order = [F.col("_t"), F.col("_kind"), *[F.col(f"_tie{i}") for i in range(len(ties))]]
+    order = [F.col("_t"), F.col("_kind"), *[getattr(F.col(f"_tie{i}"), d)() for i, (_, d) in enumerate(ties)]]
     w = Window.partitionBy(*ks, "_bk").orderBy(*order)
     u = u.withColumn("_here", F.last("_mark", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     u = u.withColumn(
@@ -126,3 +129,45 @@ def interval_lookup(
         .where(F.col("_rank") == 1)
         .select(*[keyed[c] for c in points.columns], F.col("_payload").alias(name))
     )
+
+
+def count_overlaps(intervals: DataFrame, interval_id: str, key: str, start: str, end: str, name: str) -> DataFrame:
+    """For each interval, how many other intervals of its key share an instant with it.
+
+    Closed intervals ``[start, end]`` (touching ends overlap); an interval ending
+    before it starts overlaps nothing and gets no row. Counted without pairing
+    intervals: others overlapping [s, e] = (starts <= e) - (ends < s) - itself,
+    both running counts over one sorted pass of starts, ends and probes per
+    (key, hour). Returns ``interval_id, name``.
+    """
+    valid = intervals.where(F.col(end) >= F.col(start))
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    s = F.timestamp_diff("MICROSECOND", epoch, F.col(start)) * 2
+    e = F.timestamp_diff("MICROSECOND", epoch, F.col(end)) * 2 + 1
+    null_id = F.lit(None).cast(intervals.schema[interval_id].dataType)
+
+    def part(pos, a, b, ident, role):
+        return valid.select(
+            F.col(key).alias("_key"), pos.alias("_pos"), F.lit(a).alias("_a"), F.lit(b).alias("_b"),
+            ident.alias("_id"), F.lit(role).alias("_role"),
+        )
+
+    u = (
+        part(s, 1, 0, null_id, None)
+        .unionByName(part(e, 0, 1, null_id, None))
+        .unionByName(part(e, 0, 0, F.col(interval_id), "e"))
+        .unionByName(part(s, 0, 0, F.col(interval_id), "s"))
+    )
+    totals = running_totals_in_key(
+        u, ["_key"], "_pos", F.floor(F.col("_pos") / (2 * 3_600_000_000)),
+        {"_starts": F.col("_a"), "_ends": F.col("_b")}, {"_starts": "bigint", "_ends": "bigint"},
+    )
+    probes = totals.where(F.col("_role").isNotNull())
+    return probes.groupBy(F.col("_id").alias(interval_id)).agg(
+        (
+            F.max(F.when(F.col("_role") == "e", F.col("_starts")))
+            - F.max(F.when(F.col("_role") == "s", F.col("_ends")))
+            - 1
+        ).alias(name)
+    )
+

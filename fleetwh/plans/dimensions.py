@@ -26,13 +26,15 @@ DIM_DRIVERS_COLUMNS = [
 ]
 DIM_CLIENTS_COLUMNS = ["start_dt", "phone_num", "card_num", "deleted_flag", "end_dt"]
 
-# Order of versions within a key; ties on start_dt fall back to the other columns.
-CAR_ORDER = [F.col("start_dt"), F.col("model_name").asc_nulls_first(), F.col("revision_dt").asc_nulls_first()]
-DRIVER_ORDER = [
-    F.col("start_dt"),
-    *[F.col(c).asc_nulls_first() for c in ("driver_license_num", "card_num", "first_name", "last_name", "middle_name")],
-]
-CLIENT_ORDER = [F.col("start_dt"), F.col("card_num").asc_nulls_first()]
+# Order of versions within a key: start_dt, then these tie-breaks, ascending
+# with NULLs first, so tied versions get zero length in a repeatable order.
+CAR_TIES = ["model_name", "revision_dt"]
+DRIVER_TIES = ["driver_license_num", "card_num", "first_name", "last_name", "middle_name"]
+CLIENT_TIES = ["card_num"]
+
+
+def version_order(ties: list[str]) -> list:
+    return [F.col("start_dt"), *[F.col(c).asc_nulls_first() for c in ties]]
 
 INCREMENTAL_CUT = dt.datetime(2024, 1, 15)
 
@@ -53,7 +55,7 @@ def car_versions(car_pool: DataFrame) -> DataFrame:
 def _close_cars(versions: DataFrame) -> DataFrame:
     # Only 'N' rows are ordered and closed; a retired ('Y') row stays open, so
     # a retired car keeps two open rows, and superseded rows stay 'N'.
-    active = close_versions(versions.where(F.col("deleted_flag") == "N"), "plate_num", CAR_ORDER)
+    active = close_versions(versions.where(F.col("deleted_flag") == "N"), "plate_num", version_order(CAR_TIES))
     retired = versions.where(F.col("deleted_flag") != "N").withColumn("end_dt", open_end())
     return active.unionByName(retired).select(*DIM_CARS_COLUMNS)
 
@@ -68,7 +70,7 @@ def extend_dim_cars(existing: DataFrame, car_pool: DataFrame) -> DataFrame:
     mark = high_watermark(existing, "start_dt")
     new = car_versions(rows_after(car_pool, "update_dt", mark))
     open_active = (F.col("deleted_flag") == "N") & (F.col("end_dt") == open_end())
-    active = reclose(existing, new.where(F.col("deleted_flag") == "N"), "plate_num", CAR_ORDER, open_active, refresh_flag=False)
+    active = reclose(existing, new.where(F.col("deleted_flag") == "N"), "plate_num", version_order(CAR_TIES), open_active, refresh_flag=False)
     retired = new.where(F.col("deleted_flag") != "N").withColumn("end_dt", open_end())
     return active.unionByName(retired.select(*DIM_CARS_COLUMNS))
 
@@ -90,14 +92,14 @@ def driver_versions(drivers: DataFrame) -> DataFrame:
 
 def dim_drivers(drivers: DataFrame) -> DataFrame:
     """Full driver history; exactly one open ('N') version per driver."""
-    closed = flag_closed(close_versions(driver_versions(drivers), "personnel_num", DRIVER_ORDER))
+    closed = flag_closed(close_versions(driver_versions(drivers), "personnel_num", version_order(DRIVER_TIES)))
     return closed.select(*DIM_DRIVERS_COLUMNS)
 
 
 def extend_dim_drivers(existing: DataFrame, drivers: DataFrame) -> DataFrame:
     mark = high_watermark(existing, "start_dt")
     new = driver_versions(rows_after(drivers, "update_dt", mark)).withColumn("deleted_flag", F.lit("N"))
-    return reclose(existing, new, "personnel_num", DRIVER_ORDER, F.col("deleted_flag") == "N", refresh_flag=True)
+    return reclose(existing, new, "personnel_num", version_order(DRIVER_TIES), F.col("deleted_flag") == "N", refresh_flag=True)
 
 
 # --- clients ----------------------------------------------------------------
@@ -114,7 +116,7 @@ def client_versions(rides: DataFrame) -> DataFrame:
 def dim_clients(rides: DataFrame) -> DataFrame:
     """Phone-to-card history. A corporate phone can own a large share of all
     orders, so its versions are closed per (phone, hour) rather than per phone."""
-    closed = flag_closed(close_versions(client_versions(rides), "phone_num", CLIENT_ORDER, bucketed=True))
+    closed = flag_closed(close_versions(client_versions(rides), "phone_num", version_order(CLIENT_TIES), bucketed=True))
     return closed.select(*DIM_CLIENTS_COLUMNS)
 
 
@@ -122,7 +124,7 @@ def extend_dim_clients(existing: DataFrame, rides: DataFrame) -> DataFrame:
     mark = high_watermark(existing, "start_dt")
     new = client_versions(rows_after(rides, "dt", mark)).withColumn("deleted_flag", F.lit("N"))
     return reclose(
-        existing, new, "phone_num", CLIENT_ORDER, F.col("deleted_flag") == "N", refresh_flag=True, bucketed=True
+        existing, new, "phone_num", version_order(CLIENT_TIES), F.col("deleted_flag") == "N", refresh_flag=True, bucketed=True
     )
 
 
