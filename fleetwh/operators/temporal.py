@@ -35,8 +35,10 @@ def asof_join(
 
     ``name`` becomes a struct of the mark's ``payload`` columns, NULL when no
     mark qualifies. ``strict`` requires the mark to be strictly earlier. Among
-    marks at one time the last in ``mark_tie_order`` wins. NULL keys match NULL
-    keys; a NULL point time matches nothing.
+    marks at one time the last in ``mark_tie_order`` wins: pairs of a mark
+    column and a Column sort method, such as ``("end_dt", "asc")`` or
+    ``("model_name", "desc_nulls_last")``. NULL keys match NULL keys; a NULL
+    point time matches nothing.
     """
     point_cols = points.columns
     p = points.select(
