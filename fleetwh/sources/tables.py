@@ -62,8 +62,7 @@ def read_landed_files(spark: SparkSession, path: str, glob: str = "*") -> DataFr
     ``waybill_files`` table share one shape and one parser.
     """
     raw = (
-        spark.read.option("wholetext", "true").option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true").text(path)
+        spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(path, wholetext=True)
     )
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),

@@ -78,10 +78,10 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigg
 
 def landed_file_stream(spark: SparkSession, path: str, glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream whole landed files as ``file_name, folder, landed_at, body``."""
-    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob)
+    reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(path)
+    raw = reader.text(path, wholetext=True)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1).alias("folder"),
