@@ -41,26 +41,31 @@ def ordinal_in_key(df: DataFrame, keys: list[str], order: list[Column], bucket:
 
 
 def next_in_key(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, values: dict[str, str]) -> DataFrame:
-    """``lead(col)`` over (partition by keys order by order) for each ``out: col`` in ``values``."""
+    """``lead(col)`` over (partition by keys order by order) for each ``out: col`` in ``values``.
+
+    The first row of every (key, bucket) is a top-1 that Spark limits on the
+    map side, so only one row per bucket and task is shuffled for it.
+    """
     b, ks = encode_keys(df.withColumn(_BK, bucket), keys)
     w = Window.partitionBy(*ks, _BK).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     payload = F.struct(*[F.col(c).alias(out) for out, c in values.items()])
-    b = b.withColumn("_last_in_bucket", F.lead(F.lit(1)).over(w).isNull()).withColumn(
-        "_first", F.first(payload).over(whole)
+    firsts = (
+        b.withColumn("_pos", F.row_number().over(w))
+        .where(F.col("_pos") == 1)
+        .select(*ks, _BK, payload.alias("_first"))
     )
-    for out, c in values.items():
-        b = b.withColumn(f"_nx_{out}", F.lead(c).over(w))
-    firsts = b.groupBy(*ks, _BK).agg(F.first("_first").alias("_first"))
     following = firsts.select(
         *ks, _BK, F.lead("_first").over(Window.partitionBy(*ks).orderBy(_BK)).alias("_next_bucket")
     )
-    out = b.join(following, [*ks, _BK])
+    b = b.withColumn("_last_in_bucket", F.lead(F.lit(1)).over(w).isNull())
+    for out, c in values.items():
+        b = b.withColumn(f"_nx_{out}", F.lead(c).over(w))
+    out = b.join(following, [*ks, _BK], "left")
     for name in values:
         out = out.withColumn(
             name, F.when(F.col("_last_in_bucket"), F.col("_next_bucket")[name]).otherwise(F.col(f"_nx_{name}"))
         )
-    return out.drop(*ks, _BK, "_last_in_bucket", "_first", "_next_bucket", *[f"_nx_{n}" for n in values])
+    return out.drop(*ks, _BK, "_last_in_bucket", "_next_bucket", *[f"_nx_{n}" for n in values])
 
 
 def _add_sums(prev: Column, here: Column) -> Column:

@@ -16,6 +16,12 @@ from fleetwh.operators.keys import encode_keys
 from fleetwh.operators.ordered import running_totals_in_key
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
+# Each sort direction and its reverse, used to find the last row of a group as a top-1.
+_REVERSED = {
+    "asc": "desc", "desc": "asc",
+    "asc_nulls_first": "desc_nulls_last", "desc_nulls_last": "asc_nulls_first",
+    "asc_nulls_last": "desc_nulls_first", "desc_nulls_first": "asc_nulls_last",
+}
 
 
 def asof_join(
@@ -61,19 +67,27 @@ def asof_join(
         p = p.withColumn(f"_tie{i}", F.lit(None).cast(m.schema[f"_tie{i}"].dataType))
     u, ks = encode_keys(p.unionByName(m), [f"_key{i}" for i in range(len(point_keys))])
     u = u.withColumn("_bk", bucket(F.col("_t")))
-    order = [F.col("_t"), F.col("_kind"), *[getattr(F.col(f"_tie{i}"), d)() for i, (_, d) in enumerate(ties)]]
+    tie_cols = [f"_tie{i}" for i in range(len(ties))]
+    order = [F.col("_t"), F.col("_kind"), *[getattr(F.col(c), d)() for c, (_, d) in zip(tie_cols, ties)]]
     w = Window.partitionBy(*ks, "_bk").orderBy(*order)
     u = u.withColumn("_here", F.last("_mark", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    u = u.withColumn(
-        "_tail",
-        F.last("_mark", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    # The last mark of each (key, bucket): a top-1 over marks only, limited map-side.
+    reverse = [F.col("_t").desc(), *[getattr(F.col(c), _REVERSED[d])() for c, (_, d) in zip(tie_cols, ties)]]
+    marks_only = u.where(F.col("_mark").isNotNull())
+    tails = (
+        marks_only.withColumn("_pos", F.row_number().over(Window.partitionBy(*ks, "_bk").orderBy(*reverse)))
+        .where(F.col("_pos") == 1)
+        .select(*ks, "_bk", F.col("_mark").alias("_tail"))
     )
-    tails = u.groupBy(*ks, "_bk").agg(F.first("_tail", ignorenulls=True).alias("_tail"))
-    carried = tails.select(
-        *ks, "_bk",
-        F.last("_tail", ignorenulls=True)
-        .over(Window.partitionBy(*ks).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carried"),
+    buckets = u.where(F.col("_point").isNotNull()).select(*ks, "_bk").distinct()
+    carried = (
+        buckets.join(tails, [*ks, "_bk"], "full")
+        .select(
+            *ks, "_bk",
+            F.last("_tail", ignorenulls=True)
+            .over(Window.partitionBy(*ks).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_carried"),
+        )
     )
     matched = (
         u.where(F.col("_point").isNotNull() & F.col("_t").isNotNull())
