@@ -1,19 +1,23 @@
 """Reusable DataFrame operators behind the warehouse jobs."""
 
 from fleetwh.operators.history import close_versions, flag_closed, reclose
-from fleetwh.operators.incremental import high_watermark, new_files, rows_after
+from fleetwh.operators.incremental import high_watermark, lookback_scan, new_files, rows_after
 from fleetwh.operators.numbering import number_rows
 from fleetwh.operators.ordered import next_in_key, ordinal_in_key, running_totals_in_key
+from fleetwh.operators.lineage import materialize
 from fleetwh.operators.store import TableStore
-from fleetwh.operators.temporal import asof_join, interval_lookup
+from fleetwh.operators.temporal import asof_join, count_overlaps, interval_lookup
 
 __all__ = [
     "TableStore",
     "asof_join",
     "close_versions",
+    "count_overlaps",
     "flag_closed",
     "high_watermark",
     "interval_lookup",
+    "materialize",
+    "lookback_scan",
     "new_files",
     "next_in_key",
     "number_rows",

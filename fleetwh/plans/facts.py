@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwh.functions.keys import clean_plate
-from fleetwh.operators.incremental import high_watermark, new_files
+from fleetwh.operators.incremental import high_watermark, lookback_scan, new_files
 from fleetwh.operators.numbering import number_rows
 from fleetwh.operators.store import TableStore
 from fleetwh.operators.temporal import interval_lookup
@@ -236,9 +236,8 @@ def extend_fact_rides(store: TableStore, movement: DataFrame, rides: DataFrame,
     existing = store.read("fact_rides")
     latest = high_watermark(existing, "ride_arrival_dt")
     last_id = high_watermark(existing, "ride_id") or 0
-    if latest is not None:
-        rides = rides.where(F.col("dt") > F.lit(latest - ORDER_LOOKBACK))
-        shifts = shifts.where(F.col("work_start_dt") > F.lit(latest - SHIFT_LOOKBACK))
+    rides = lookback_scan(rides, "dt", latest, ORDER_LOOKBACK)
+    shifts = lookback_scan(shifts, "work_start_dt", latest, SHIFT_LOOKBACK)
     new = attach_drivers(numbered_facts(movement, rides, last_id), shifts).select(*FACT_RIDES_COLUMNS)
     store.append("fact_rides", new)
     return store.replace("fact_rides", drop_replays(store.read("fact_rides")))

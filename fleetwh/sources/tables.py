@@ -85,3 +85,31 @@ def split_lines(files: DataFrame) -> DataFrame:
     ).select(
         "file_name", "folder", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at",
     )
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read an operational table over JDBC, in parallel ranges of ``partition_column``.
+
+    Timestamps without zone stay wall-clock (``preferTimestampNTZ``); filters on
+    the result, such as a load watermark, are pushed into the database query.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("preferTimestampNTZ", "true")
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
+        )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()

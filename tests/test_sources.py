@@ -4,7 +4,14 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from fleetwh.sources import parse_payment_lines, parse_waybill_files, read_landed_files, split_lines
+from fleetwh.sources import (
+    parse_payment_lines,
+    parse_waybill_files,
+    read_landed_files,
+    read_payment_folder,
+    read_waybill_folder,
+    split_lines,
+)
 
 T = dt.datetime
 LINES = "file_name string, folder string, line_no int, line string, landed_at timestamp_ntz"
@@ -74,5 +81,5 @@ def test_landing_folder_round_trip(spark, scratch):
     assert [r.line for r in lines.orderBy("line_no").collect()] == PAYMENT_FILE[:-1]
     assert {r.folder for r in lines.collect()} == {"acq"}
     assert parse_payment_lines(lines).payments.count() == 2
-    waybills = read_landed_files(spark, scratch, "*.xml").select("file_name", "landed_at", "body")
-    assert parse_waybill_files(waybills).fact().count() == 1
+    assert read_payment_folder(spark, scratch).payments.count() == 2
+    assert read_waybill_folder(spark, scratch).fact().count() == 1
