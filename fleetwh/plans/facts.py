@@ -193,16 +193,22 @@ def replayed_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def attach_drivers(facts: DataFrame, shifts: DataFrame) -> DataFrame:
-    """The driver whose shift on the car covers the arrival, bounds inclusive;
-    among overlapping shifts the earliest start, then the smallest waybill."""
-    found = interval_lookup(
+def covering_shift(facts: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The shift on the car that covers each arrival, bounds inclusive, as struct
+    ``_shift`` (``waybill_num``, ``driver_pers_num``); among overlapping shifts
+    the earliest start, then the smallest waybill number."""
+    return interval_lookup(
         facts, shifts,
         point_id="ride_id", point_key="car_plate_num", interval_key="car_plate_num",
         point_time="ride_arrival_dt", start="work_start_dt", end="work_end_dt",
         pick_order=[F.col("work_start_dt"), F.col("waybill_num")],
-        payload=["driver_pers_num"], name="_shift",
+        payload=["waybill_num", "driver_pers_num"], name="_shift",
     )
+
+
+def attach_drivers(facts: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Each fact with the driver of the shift covering its arrival (NULL when none)."""
+    found = covering_shift(facts, shifts)
     return found.withColumn("driver_pers_num", F.col("_shift.driver_pers_num")).drop("_shift")
 
 
@@ -280,3 +286,29 @@ def late_rides_after_cut(spark: SparkSession, source_dir: str, cut: dt.datetime
     )
 
 
+
+
+def shift_ride_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each waybill shift carried: the ride facts whose driver came from it.
+
+    One row per shift: rides (facts), cancellations, completed-ride revenue and
+    distance, so payouts can be set against the shifts actually worked.
+    """
+    movement = read_source(spark, source_dir, "movement")
+    rides = read_source(spark, source_dir, "rides")
+    shifts = fact_waybills_load(spark, source_dir)
+    facts = covering_shift(drop_replays(numbered_facts(movement, rides)), shifts)
+    completed = F.col("ride_start_dt").isNotNull() & F.col("ride_end_dt").isNotNull()
+    per_shift = facts.where(F.col("_shift").isNotNull()).groupBy(F.col("_shift.waybill_num").alias("waybill_num")).agg(
+        F.count(F.lit(1)).alias("rides_cnt"),
+        F.count(F.when(F.col("ride_start_dt").isNull(), 1)).alias("cancelled_cnt"),
+        F.sum(F.when(completed, F.col("price_amt"))).alias("revenue"),
+        F.sum(F.when(completed, F.col("distance_val"))).alias("distance_sum"),
+    )
+    return shifts.join(per_shift, "waybill_num", "left").select(
+        "waybill_num", "driver_pers_num", "car_plate_num", "work_start_dt", "work_end_dt",
+        F.coalesce("rides_cnt", F.lit(0)).alias("rides_cnt"),
+        F.coalesce("cancelled_cnt", F.lit(0)).alias("cancelled_cnt"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+        F.coalesce("distance_sum", F.lit(0)).cast("decimal(19,2)").alias("distance_sum"),
+    )

@@ -32,7 +32,7 @@ class PaymentBatch:
     ``payments``: ``transaction_dt, card_num, transaction_amt, source_file``
     plus ``folder, file_name, line_no, landed_at`` of the line.
     ``quarantine``: ``folder, file_name, line_no, line, reason``.
-    ``lines``: the distinct lines of each file's earliest copy, as judged.
+    ``lines``: the distinct lines of each file's earliest copy, as classified.
     """
 
     payments: DataFrame
@@ -68,7 +68,7 @@ def parse_payment_lines(lines: DataFrame, skip_first_line: bool = True, dedupe:
     ts_text, card_text, amt_text = fields[0], fields[1], fields[2]
     ts = parse_timestamp_ntz(ts_text, PAYMENT_TIME_FORMAT)
     amount = amt_text.try_cast("decimal(12,2)")
-    judged = candidates.select(
+    classified = candidates.select(
         *FILE_KEY, "line_no", "line", "landed_at",
         F.when(F.size(fields) == 3, ts).alias("transaction_dt"),
         F.when(F.size(fields) == 3, clean_card(card_text)).alias("card_num"),
@@ -78,10 +78,10 @@ def parse_payment_lines(lines: DataFrame, skip_first_line: bool = True, dedupe:
         .when(~amt_text.rlike(_AMOUNT_SHAPE) | amount.isNull(), "amount")
         .alias("reason"),
     )
-    payments = judged.where(F.col("reason").isNull()).select(
+    payments = classified.where(F.col("reason").isNull()).select(
         "transaction_dt", "card_num", "transaction_amt",
         F.concat_ws("/", "folder", "file_name").alias("source_file"),
         *FILE_KEY, "line_no", "landed_at",
     )
-    quarantine = judged.where(F.col("reason").isNotNull()).select(*FILE_KEY, "line_no", "line", "reason")
+    quarantine = classified.where(F.col("reason").isNotNull()).select(*FILE_KEY, "line_no", "line", "reason")
     return PaymentBatch(payments=payments, quarantine=quarantine, lines=kept)

@@ -76,7 +76,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     """Turn whole files into ``payment_lines`` rows: one row per line, numbered from 1.
 
     A final newline ends the last line rather than opening an empty one;
-    carriage returns stay on their lines for the parser to judge.
+    carriage returns stay on their lines for the parser to check.
     """
     body = F.regexp_replace("body", r"\n$", "")
     return files.select(

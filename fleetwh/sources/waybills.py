@@ -103,10 +103,10 @@ def parse_waybill_files(files: DataFrame, dedupe: bool = True) -> WaybillBatch:
         .when(waybills.isNull() | (F.size(waybills) == 0), "incomplete")
         .when(~F.forall(waybills, _complete), "incomplete")
     )
-    judged = parsed.withColumn("reason", reason)
-    quarantine = judged.where(F.col("reason").isNotNull()).select("file_name", "landed_at", "reason")
+    classified = parsed.withColumn("reason", reason)
+    quarantine = classified.where(F.col("reason").isNotNull()).select("file_name", "landed_at", "reason")
     shifts = (
-        judged.where(F.col("reason").isNull())
+        classified.where(F.col("reason").isNull())
         .select("file_name", "landed_at", F.explode(waybills).alias("w"))
         .select(
             "file_name",
