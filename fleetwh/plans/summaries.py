@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwh.functions.time import hour_index, seconds_between
 from fleetwh.operators.keys import encode_keys
+from fleetwh.operators.ordered import next_in_key
 from fleetwh.operators.temporal import asof_join
-from fleetwh.plans.dimensions import dim_cars_load, dim_drivers_load
+from fleetwh.plans.dimensions import dim_cars_load, dim_clients_load, dim_drivers_load
 from fleetwh.plans.facts import fact_payments_load, fact_rides_load, fact_waybills_load
 from fleetwh.plans.reports import rep_drivers_overtime, rep_drivers_payments, rep_drivers_violations
 
@@ -160,3 +162,61 @@ def driver_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("violations_cnt", zero).cast("bigint").alias("violations_cnt"),
         F.coalesce("overtime_cnt", zero).cast("bigint").alias("overtime_cnt"),
     )
+
+
+def car_days(facts: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per car and day: facts, seconds from arrival to end, and seconds under shifts."""
+    busy = facts.groupBy("car_plate_num", F.to_date("ride_arrival_dt").alias("day")).agg(
+        F.count(F.lit(1)).alias("facts_cnt"),
+        F.sum(seconds_between("ride_arrival_dt", "ride_end_dt")).alias("busy_seconds"),
+    )
+    # Each shift is cut at midnights; its days are listed once each.
+    days = shifts.where(F.col("work_end_dt") >= F.col("work_start_dt")).select(
+        "car_plate_num", "work_start_dt", "work_end_dt",
+        F.explode(F.sequence(F.to_date("work_start_dt"), F.to_date("work_end_dt"))).alias("day"),
+    )
+    day_start = F.col("day").cast("timestamp_ntz")
+    covered = days.select(
+        "car_plate_num", "day",
+        seconds_between(
+            F.greatest("work_start_dt", day_start), F.least("work_end_dt", F.timestamp_add("DAY", F.lit(1), day_start))
+        ).alias("_s"),
+    ).groupBy("car_plate_num", "day").agg(F.sum("_s").alias("shift_seconds"))
+    both = busy.join(covered, ["car_plate_num", "day"], "full")
+    zero = F.lit(0)
+    return both.select(
+        "car_plate_num", "day",
+        F.coalesce("facts_cnt", zero).cast("bigint").alias("facts_cnt"),
+        F.coalesce("busy_seconds", zero).cast("bigint").alias("busy_seconds"),
+        F.coalesce("shift_seconds", zero).cast("bigint").alias("shift_seconds"),
+        F.when(F.col("shift_seconds") > 0, F.round(F.coalesce("busy_seconds", zero) / F.col("shift_seconds"), 4))
+        .cast("double").alias("utilization"),
+    )
+
+
+def car_daily_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How busy each car is per day: time from arrival to ride end or cancellation
+    (attributed to the arrival day) against the time its shifts cover that day."""
+    return car_days(fact_rides_load(spark, source_dir), fact_waybills_load(spark, source_dir))
+
+
+def card_switches(clients: DataFrame) -> DataFrame:
+    """Per phone: versions, distinct cards, and how often the card changes from one
+    order to the next (NULL, a cash order, counts as a card of its own)."""
+    nxt = next_in_key(
+        clients, ["phone_num"], [F.col("start_dt"), F.col("card_num").asc_nulls_first()],
+        hour_index(F.col("start_dt")), {"_next_card": "card_num", "_next_start": "start_dt"},
+    )
+    changed = F.col("_next_start").isNotNull() & ~F.col("card_num").eqNullSafe(F.col("_next_card"))
+    return nxt.groupBy("phone_num").agg(
+        F.count(F.lit(1)).alias("versions_cnt"),
+        F.countDistinct("card_num").alias("cards_cnt"),
+        F.count(F.when(changed, 1)).alias("switches_cnt"),
+        F.min("start_dt").alias("first_dt"),
+        F.max("start_dt").alias("last_dt"),
+    )
+
+
+def client_card_switches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each client phone changes payment card across its orders."""
+    return card_switches(dim_clients_load(spark, source_dir))
