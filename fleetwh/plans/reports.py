@@ -51,16 +51,38 @@ def speeding_rides(facts: DataFrame) -> DataFrame:
     )
 
 
-def count_earlier_offences(rows: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """``violations_cnt`` = earlier report rows of the same driver (NULL is one driver)."""
+def offence_counts(report: DataFrame) -> DataFrame:
+    """Report rows per driver (NULL is one driver): ``personnel_num, offences``."""
+    encoded, ks = encode_keys(report, ["personnel_num"])
+    return encoded.groupBy(*ks).agg(
+        F.first("personnel_num").alias("personnel_num"), F.count(F.lit(1)).alias("offences")
+    ).drop(*ks)
+
+
+def add_offence_counts(prior_counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per-driver offence counts after appending report ``rows`` (NULL is one driver)."""
+    new, ks = encode_keys(offence_counts(rows).withColumnRenamed("offences", "_new"), ["personnel_num"])
+    old, _ = encode_keys(prior_counts, ["personnel_num"])
+    both = old.withColumnRenamed("personnel_num", "_old_p").join(new.withColumnRenamed("personnel_num", "_new_p"), ks, "full")
+    return both.select(
+        F.coalesce("_old_p", "_new_p").alias("personnel_num"),
+        (F.coalesce("offences", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("bigint").alias("offences"),
+    )
+
+
+def count_earlier_offences(rows: DataFrame, prior_counts: DataFrame | None = None) -> DataFrame:
+    """``violations_cnt`` = earlier report rows of the same driver (NULL is one driver).
+
+    ``prior_counts`` (``personnel_num, offences``) holds the rows already
+    reported, all for smaller rides.
+    """
     ranked = ordinal_in_key(rows, ["personnel_num"], [F.col("ride")], F.floor(F.col("ride") / RIDE_BUCKET), "_n")
     ranked = ranked.withColumn("violations_cnt", F.col("_n") - 1)
-    if prior is not None:
-        counts, ks = encode_keys(prior, ["personnel_num"])
-        counts = counts.groupBy(*ks).agg(F.count(F.lit(1)).alias("_prior"))
+    if prior_counts is not None:
+        counts, ks = encode_keys(prior_counts, ["personnel_num"])
         ranked, _ = encode_keys(ranked, ["personnel_num"])
-        ranked = ranked.join(counts, ks, "left").withColumn(
-            "violations_cnt", F.col("violations_cnt") + F.coalesce(F.col("_prior"), F.lit(0))
+        ranked = ranked.join(counts.drop("personnel_num"), ks, "left").withColumn(
+            "violations_cnt", F.col("violations_cnt") + F.coalesce(F.col("offences"), F.lit(0))
         )
     return ranked.select(*VIOLATIONS_COLUMNS)
 
@@ -73,7 +95,7 @@ def extend_violations(report: DataFrame, facts: DataFrame) -> DataFrame:
     """Rows for rides after the report's last ride, continuing each driver's count."""
     last = high_watermark(report, "ride")
     new = facts if last is None else facts.where(F.col("ride_id") > F.lit(last))
-    return count_earlier_offences(speeding_rides(new), report)
+    return count_earlier_offences(speeding_rides(new), offence_counts(report))
 
 
 def rep_drivers_violations_load(spark: SparkSession, source_dir: str) -> DataFrame:

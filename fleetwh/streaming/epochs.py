@@ -76,9 +76,15 @@ class EpochAttempt:
         self.epoch = epoch
         self.attempt = uuid.uuid4().hex
 
+    def _path(self, name: str) -> str:
+        return f"{self.tables.root}/{name}/epoch={self.epoch}/attempt={self.attempt}"
+
     def write(self, name: str, df: DataFrame) -> None:
-        path = f"{self.tables.root}/{name}/epoch={self.epoch}/attempt={self.attempt}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(self._path(name))
+
+    def written(self, name: str, schema: T.StructType) -> DataFrame:
+        """What this attempt wrote to ``name`` (visible to others only after commit)."""
+        return self.tables.spark.read.schema(schema).parquet(self._path(name))
 
     def commit(self) -> None:
         row = self.tables.spark.createDataFrame([(self.epoch, self.attempt)], _COMMITS)

@@ -25,7 +25,7 @@ from fleetwh.plans.facts import (
     DUPLICATE_KEY, FACT_PAYMENTS_COLUMNS, FACT_RIDES_COLUMNS, PAYMENT_ORDER, attach_drivers, drop_replays,
     fold_ride_events, ride_event_sequences_of,
 )
-from fleetwh.plans.reports import count_earlier_offences, speeding_rides
+from fleetwh.plans.reports import add_offence_counts, count_earlier_offences, speeding_rides
 from fleetwh.sources.payments import FILE_KEY, parse_payment_lines
 from fleetwh.sources.tables import SOURCE_SCHEMAS
 from fleetwh.sources.waybills import parse_waybill_files
@@ -58,7 +58,9 @@ RIDE_FACT_SCHEMA = _schema(
     ("price_amt", T.DecimalType(12, 2)), ("client_phone_num", _S), ("driver_pers_num", _S), ("car_plate_num", _S),
     ("ride_arrival_dt", _TS), ("ride_start_dt", _TS), ("ride_end_dt", _TS),
 )
-CLOCK_SCHEMA = _schema(("max_dt", _TS))
+CLOCK_SCHEMA = _schema(("max_dt", _TS), ("max_id", _L))
+LAST_ID_SCHEMA = _schema(("max_id", _L))
+OFFENCE_SCHEMA = _schema(("personnel_num", _S), ("offences", _L))
 VIOLATION_SCHEMA = _schema(("personnel_num", _S), ("ride", _L), ("speed", T.DecimalType(12, 2)), ("violations_cnt", _L))
 CLIENT_SCHEMA = _schema(("start_dt", _TS), ("phone_num", _S), ("card_num", _S), ("deleted_flag", _S), ("end_dt", _TS))
 
@@ -152,14 +154,16 @@ def start_payment_ingest(source: DataFrame, root: str, checkpoint: str, availabl
             return
         seen = tables.read("payment_files_seen", PAYMENT_FILE_SCHEMA, before=epoch)
         parsed = parse_payment_lines(batch.join(seen, FILE_KEY, "left_anti"))
-        last_id = tables.read("fact_payments", PAYMENT_FACT_SCHEMA, before=epoch).agg(F.max("transaction_id")).first()[0]
+        last_id = tables.latest("last_id", LAST_ID_SCHEMA, before=epoch).agg(F.max("max_id")).first()[0] or 0
         order = [F.col(c).asc_nulls_first() for c in PAYMENT_ORDER]
-        fact = number_rows(parsed.payments, order, "transaction_id", last_id or 0).select(*FACT_PAYMENTS_COLUMNS)
+        fact = number_rows(parsed.payments, order, "transaction_id", last_id).select(*FACT_PAYMENTS_COLUMNS)
+        new_last = fact.agg(F.coalesce(F.max("transaction_id"), F.lit(last_id)).alias("max_id"))
         totals = _merge_slot_totals(tables.latest("slot_totals", SLOT_TOTALS_SCHEMA, before=epoch), fact)
         attempt = tables.begin(epoch)
         attempt.write("fact_payments", fact)
         attempt.write("payment_quarantine", parsed.quarantine)
         attempt.write("slot_totals", totals)
+        attempt.write("last_id", new_last)
         attempt.write("payment_files_seen", batch.select(*FILE_KEY).distinct())
         attempt.commit()
 
@@ -178,12 +182,19 @@ def payment_stream_slot_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ride events ------------------------------------------------------------------
 
-def _fold_final(tables: EpochTables, epoch: int, events: DataFrame, rides: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Facts of the rides in ``events``, with drivers, ids after earlier batches,
-    and without replays of facts already emitted."""
-    earlier = tables.read("fact_rides", RIDE_FACT_SCHEMA, before=epoch)
-    last_id = earlier.agg(F.max("ride_id")).first()[0] or 0
+def _fold_final(tables: EpochTables, epoch: int, events: DataFrame, rides: DataFrame, shifts: DataFrame, last_id: int) -> DataFrame:
+    """Facts of the rides in ``events``, with drivers, ids after ``last_id``,
+    and without replays of facts already emitted.
+
+    A replay shares its arrival time with the fact it repeats, so only earlier
+    facts arriving no sooner than this batch's first arrival are compared; the
+    bound reaches the Parquet scan.
+    """
     folded = fold_ride_events(ride_event_sequences_of(events, rides))
+    first_arrival = folded.agg(F.min("ride_arrival_dt")).first()[0]
+    earlier = tables.read("fact_rides", RIDE_FACT_SCHEMA, before=epoch)
+    if first_arrival is not None:
+        earlier = earlier.where(F.col("ride_arrival_dt") >= F.lit(first_arrival))
     cond = [folded[c].eqNullSafe(earlier[c]) for c in DUPLICATE_KEY]
     fresh = folded.join(earlier.select(*DUPLICATE_KEY), cond, "left_anti")
     numbered = number_rows(fresh, [F.col("ride"), F.col("movement_id")], "ride_id", last_id)
@@ -207,10 +218,11 @@ def start_ride_event_fold(
             return
         pending = tables.latest("pending_events", SOURCE_SCHEMAS["movement"], before=epoch)
         events = pending.unionByName(batch).dropDuplicates()
-        clock = tables.latest("clock", CLOCK_SCHEMA, before=epoch).unionByName(
-            batch.agg(F.max("dt").alias("max_dt"))
-        ).agg(F.max("max_dt").alias("max_dt"))
-        high = clock.first()["max_dt"]
+        previous = tables.latest("clock", CLOCK_SCHEMA, before=epoch).first()
+        seen = batch.agg(F.max("dt")).first()[0]
+        marks = [t for t in (seen, previous["max_dt"] if previous else None) if t is not None]
+        high = max(marks) if marks else None
+        last_id = (previous["max_id"] if previous else None) or 0
         last_event = events.groupBy("ride").agg(F.max("dt").alias("_last"))
         if high is None:
             final_rides = last_event.where(F.lit(False))
@@ -218,11 +230,12 @@ def start_ride_event_fold(
             final_rides = last_event.where(F.col("_last") < F.lit(high - EVENT_LATENESS))
         final = events.join(final_rides.select("ride"), "ride", "left_semi")
         still = events.join(final_rides.select("ride"), "ride", "left_anti")
-        facts = _fold_final(tables, epoch, final, rides, shifts)
+        facts = _fold_final(tables, epoch, final, rides, shifts, last_id)
         attempt = tables.begin(epoch)
         attempt.write("fact_rides", facts)
         attempt.write("pending_events", still)
-        attempt.write("clock", clock)
+        new_last = attempt.written("fact_rides", RIDE_FACT_SCHEMA).agg(F.max("ride_id")).first()[0]
+        attempt.write("clock", batch.sparkSession.createDataFrame([(high, max(last_id, new_last or 0))], CLOCK_SCHEMA))
         attempt.commit()
 
     return _start(source, handle, checkpoint, available_now)
@@ -234,7 +247,8 @@ def flush_ride_events(spark: SparkSession, root: str, rides: DataFrame, shifts:
     last = tables.last_committed()
     epoch = (last or -1) + 1
     pending = tables.latest("pending_events", SOURCE_SCHEMAS["movement"], before=epoch)
-    facts = _fold_final(tables, epoch, pending.dropDuplicates(), rides, shifts)
+    previous = tables.latest("clock", CLOCK_SCHEMA, before=epoch).first()
+    facts = _fold_final(tables, epoch, pending.dropDuplicates(), rides, shifts, (previous["max_id"] if previous else None) or 0)
     attempt = tables.begin(epoch)
     attempt.write("fact_rides", facts)
     attempt.write("pending_events", pending.where(F.lit(False)))
@@ -255,10 +269,12 @@ def start_violation_report(source: DataFrame, root: str, checkpoint: str, availa
         tables = EpochTables(batch.sparkSession, root)
         if tables.is_committed(epoch):
             return
-        prior = tables.read("rep_drivers_violations", VIOLATION_SCHEMA, before=epoch)
+        prior = tables.latest("offence_counts", OFFENCE_SCHEMA, before=epoch)
         rows = count_earlier_offences(speeding_rides(batch), prior)
         attempt = tables.begin(epoch)
         attempt.write("rep_drivers_violations", rows)
+        written = attempt.written("rep_drivers_violations", VIOLATION_SCHEMA)
+        attempt.write("offence_counts", add_offence_counts(prior, written))
         attempt.commit()
 
     return _start(source, handle, checkpoint, available_now)
