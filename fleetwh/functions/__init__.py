@@ -17,6 +17,7 @@ from fleetwh.functions.time import (
     parse_timestamp_ntz,
     payment_file_name,
     seconds_between,
+    wall_time,
     worked_in_24h,
 )
 
@@ -38,5 +39,6 @@ __all__ = [
     "personnel_number",
     "seconds_between",
     "strip_trailing_cr",
+    "wall_time",
     "worked_in_24h",
 ]

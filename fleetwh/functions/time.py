@@ -20,8 +20,20 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 
+def wall_time(value) -> Column:
+    """A literal for a comparison with wall-clock columns.
+
+    A naive ``datetime`` becomes a ``timestamp_ntz`` built from its text: passed
+    to ``F.lit`` directly it would be read in the Python process's time zone
+    and compared in the session's. Anything else is a plain literal.
+    """
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return wall_time(OPEN_END)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwh.functions.keys import clean_card, personnel_number
-from fleetwh.functions.time import open_end
+from fleetwh.functions.time import open_end, wall_time
 from fleetwh.operators.history import close_versions, flag_closed, reclose
 from fleetwh.operators.incremental import high_watermark, rows_after
 from fleetwh.operators.store import TableStore
@@ -147,7 +147,7 @@ def dim_clients_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _two_step(spark, source, time_col, build, extend, name, cut):
     store = TableStore(spark)
-    store.replace(name, build(source.where(F.col(time_col) < F.lit(cut))))
+    store.replace(name, build(source.where(F.col(time_col) < wall_time(cut))))
     return store.replace(name, extend(store.read(name), source))
 
 

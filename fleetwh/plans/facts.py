@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwh.functions.keys import clean_plate
+from fleetwh.functions.time import wall_time
 from fleetwh.operators.incremental import high_watermark, lookback_scan, new_files
 from fleetwh.operators.numbering import number_rows
 from fleetwh.operators.store import TableStore
@@ -64,7 +65,7 @@ def fact_waybills_incremental(spark: SparkSession, source_dir: str, cut: dt.date
     """Load waybills that landed before ``cut``, then restart and load the files still missing."""
     files = read_source(spark, source_dir, "waybill_files")
     store = TableStore(spark)
-    load_new_waybills(store, files.where(F.col("landed_at") < F.lit(cut)))
+    load_new_waybills(store, files.where(F.col("landed_at") < wall_time(cut)))
     return load_new_waybills(store, files)
 
 
@@ -109,7 +110,7 @@ def fact_payments_incremental(spark: SparkSession, source_dir: str, cut: dt.date
     """Load payment files first landed before ``cut``, then restart and load the rest."""
     lines = read_source(spark, source_dir, "payment_lines")
     first = lines.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("_first"))
-    early = lines.join(first.where(F.col("_first") < F.lit(cut)).select(*FILE_KEY), FILE_KEY, "left_semi")
+    early = lines.join(first.where(F.col("_first") < wall_time(cut)).select(*FILE_KEY), FILE_KEY, "left_semi")
     store = TableStore(spark)
     load_new_payment_files(store, early)
     return load_new_payment_files(store, lines)
@@ -255,8 +256,8 @@ def fact_rides_incremental(spark: SparkSession, source_dir: str, cut: dt.datetim
     rides = read_source(spark, source_dir, "rides")
     files = read_source(spark, source_dir, "waybill_files")
     store = TableStore(spark)
-    early_shifts = parse_waybill_files(files.where(F.col("landed_at") < F.lit(cut))).fact()
-    store.replace("fact_rides", fact_rides(movement.where(F.col("dt") < F.lit(cut)), rides, early_shifts))
+    early_shifts = parse_waybill_files(files.where(F.col("landed_at") < wall_time(cut))).fact()
+    store.replace("fact_rides", fact_rides(movement.where(F.col("dt") < wall_time(cut)), rides, early_shifts))
     return extend_fact_rides(store, movement, rides, parse_waybill_files(files).fact())
 
 

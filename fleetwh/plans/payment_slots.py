@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwh.functions.time import half_hour_slot, payment_file_name
+from fleetwh.functions.time import half_hour_slot, payment_file_name, wall_time
 from fleetwh.plans.facts import INCREMENTAL_CUT, fact_payments_load
 from fleetwh.sources.payments import FILE_KEY, parse_payment_lines
 from fleetwh.sources.tables import read_source
@@ -37,7 +37,7 @@ def pending_payment_files_by_slot(spark: SparkSession, source_dir: str, cut: dt.
     """
     lines = read_source(spark, source_dir, "payment_lines")
     first = lines.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("_first"))
-    early = lines.join(first.where(F.col("_first") < F.lit(cut)).select(*FILE_KEY), FILE_KEY, "left_semi")
+    early = lines.join(first.where(F.col("_first") < wall_time(cut)).select(*FILE_KEY), FILE_KEY, "left_semi")
     guessed = slots_of(parse_payment_lines(early).payments).select("file_name")
     listed = lines.select("file_name").distinct()
     return listed.subtract(guessed)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwh.functions.money import average_speed, driver_payout, over_speed_limit
-from fleetwh.functions.time import day_index, format_hh_mm, micros_between, worked_in_24h
+from fleetwh.functions.time import day_index, format_hh_mm, micros_between, wall_time, worked_in_24h
 from fleetwh.operators.incremental import high_watermark
 from fleetwh.operators.keys import encode_keys
 from fleetwh.operators.ordered import next_in_key, ordinal_in_key
@@ -107,7 +107,7 @@ def rep_drivers_violations_incremental(spark: SparkSession, source_dir: str, cut
     """Report rides arriving before ``cut`` first, then append the later ones."""
     store = TableStore(spark)
     facts = store.replace("fact_rides", fact_rides_load(spark, source_dir))
-    k = high_watermark(facts.where(F.col("ride_arrival_dt") < F.lit(cut)), "ride_id") or 0
+    k = high_watermark(facts.where(F.col("ride_arrival_dt") < wall_time(cut)), "ride_id") or 0
     store.replace("rep_drivers_violations", rep_drivers_violations(facts.where(F.col("ride_id") <= k)))
     report = store.read("rep_drivers_violations")
     return store.append("rep_drivers_violations", extend_violations(report, facts))
@@ -200,7 +200,7 @@ def rep_drivers_overtime(shifts: DataFrame, as_of: dt.date) -> DataFrame:
     """Shifts opening a 24-hour window with over 8 hours worked, for closed days."""
     cutoff = dt.datetime.combine(as_of - dt.timedelta(days=1), dt.time())
     rows = shifts_with_next(shifts).where(
-        (F.col("worked_seconds") > OVERTIME_LIMIT_SECONDS) & (F.col("work_start_dt") < F.lit(cutoff))
+        (F.col("worked_seconds") > OVERTIME_LIMIT_SECONDS) & (F.col("work_start_dt") < wall_time(cutoff))
     )
     return rows.select(
         F.col("driver_pers_num").alias("personnel_num"),
@@ -222,7 +222,7 @@ def rep_drivers_overtime_incremental(
     shifts = store.replace("fact_waybills", fact_waybills_load(spark, source_dir))
     report = store.replace("rep_drivers_overtime", rep_drivers_overtime(shifts, first_as_of))
     last = high_watermark(report, "start_dt")
-    newer = shifts if last is None else shifts.where(F.col("work_start_dt") > F.lit(last))
+    newer = shifts if last is None else shifts.where(F.col("work_start_dt") > wall_time(last))
     return store.append("rep_drivers_overtime", rep_drivers_overtime(newer, as_of))
 
 

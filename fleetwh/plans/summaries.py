@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwh.functions.time import hour_index, seconds_between
+from fleetwh.functions.time import hour_index, seconds_between, wall_time
 from fleetwh.operators.keys import encode_keys
 from fleetwh.operators.ordered import next_in_key
 from fleetwh.operators.temporal import asof_join
@@ -124,7 +124,7 @@ def driver_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     drivers = dim_drivers_load(spark, source_dir)
 
     def in_month(c):
-        return (F.col(c) >= F.lit(MONTH_START)) & (F.col(c) < F.lit(MONTH_END))
+        return (F.col(c) >= wall_time(MONTH_START)) & (F.col(c) < wall_time(MONTH_END))
 
     keys = facts.where(in_month("ride_arrival_dt")).select(F.col("driver_pers_num").alias("personnel_num")).unionByName(
         shifts.where(in_month("work_start_dt")).select(F.col("driver_pers_num").alias("personnel_num"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwh.functions.time import half_hour_slot
+from fleetwh.functions.time import half_hour_slot, wall_time
 from fleetwh.operators.history import close_versions, flag_closed
 from fleetwh.operators.numbering import number_rows
 from fleetwh.plans.dimensions import DIM_CLIENTS_COLUMNS, CLIENT_TIES, client_versions, version_order
@@ -194,7 +194,7 @@ def _fold_final(tables: EpochTables, epoch: int, events: DataFrame, rides: DataF
     first_arrival = folded.agg(F.min("ride_arrival_dt")).first()[0]
     earlier = tables.read("fact_rides", RIDE_FACT_SCHEMA, before=epoch)
     if first_arrival is not None:
-        earlier = earlier.where(F.col("ride_arrival_dt") >= F.lit(first_arrival))
+        earlier = earlier.where(F.col("ride_arrival_dt") >= wall_time(first_arrival))
     cond = [folded[c].eqNullSafe(earlier[c]) for c in DUPLICATE_KEY]
     fresh = folded.join(earlier.select(*DUPLICATE_KEY), cond, "left_anti")
     numbered = number_rows(fresh, [F.col("ride"), F.col("movement_id")], "ride_id", last_id)
@@ -227,7 +227,7 @@ def start_ride_event_fold(
         if high is None:
             final_rides = last_event.where(F.lit(False))
         else:
-            final_rides = last_event.where(F.col("_last") < F.lit(high - EVENT_LATENESS))
+            final_rides = last_event.where(F.col("_last") < wall_time(high - EVENT_LATENESS))
         final = events.join(final_rides.select("ride"), "ride", "left_semi")
         still = events.join(final_rides.select("ride"), "ride", "left_anti")
         facts = _fold_final(tables, epoch, final, rides, shifts, last_id)

@@ -33,3 +33,18 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert few == many
+
+
+def test_cuts_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from fleetwh.plans import duckdb_sql
+    from fleetwh.plans.payment_slots import pending_payment_files_by_slot
+    from tests.compare import diff
+
+    folder = os.path.join(data_root, "odd")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        result = pending_payment_files_by_slot(spark, folder)
+        assert diff(result, folder, duckdb_sql.PENDING_PAYMENT_FILES_BY_SLOT_SQL) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
