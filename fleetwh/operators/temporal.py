@@ -100,34 +100,72 @@ def asof_join(
     return matched.unionByName(untimed).select("_point.*", name)
 
 
+def winning_segments(
+    intervals: DataFrame, key: str, start: str, end: str, tie_break: list[str], bucket=day_index
+) -> DataFrame:
+    """Cut overlapping intervals into the disjoint stretches each one wins.
+
+    Where intervals of a key overlap, the one with the earliest ``start`` (then
+    the smallest ``tie_break``) wins. Interval i therefore wins exactly the
+    times after the latest ``end`` of the intervals ordered before it, up to its
+    own end: ``[max(start_i, that end + 1 microsecond), end_i]``. Adds
+    ``_seg_start`` and keeps only intervals that win something. The running
+    maximum of earlier ends is taken per (key, bucket of start) with a carry
+    from earlier buckets, so a key with a long history is not one task.
+    An interval ending before it starts covers nothing and is dropped.
+    """
+    order = [F.col(start), *[F.col(c) for c in tie_break]]
+    valid, ks = encode_keys(intervals.where(F.col(end) >= F.col(start)), [key])
+    valid = valid.withColumn("_bk", bucket(F.col(start)))
+    before_here = Window.partitionBy(*ks, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    valid = valid.withColumn("_max_here", F.max(end).over(before_here))
+    per_bucket = valid.groupBy(*ks, "_bk").agg(F.max(end).alias("_bucket_max"))
+    earlier = per_bucket.select(
+        *ks, "_bk",
+        F.max("_bucket_max").over(Window.partitionBy(*ks).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_max_before"),
+    )
+    latest_end = F.greatest(F.col("_max_here"), F.col("_max_before"))
+    seg_start = F.when(
+        latest_end.isNotNull() & (latest_end >= F.col(start)), F.timestamp_add("MICROSECOND", F.lit(1), latest_end)
+    ).otherwise(F.col(start))
+    return (
+        valid.join(earlier, [*ks, "_bk"])
+        .withColumn("_seg_start", seg_start)
+        .where(F.col("_seg_start") <= F.col(end))
+        .drop(*ks, "_bk", "_max_here", "_max_before")
+    )
+
+
 def interval_lookup(
     points: DataFrame,
     intervals: DataFrame,
-    point_id: str,
     point_key: str,
     interval_key: str,
     point_time: str,
     start: str,
     end: str,
-    pick_order: list[Column],
+    tie_break: list[str],
     payload: list[str],
     name: str,
 ) -> DataFrame:
     """Attach to each point the first interval of its key with ``start <= time <= end``.
 
-    Bounds are inclusive; among covering intervals the first in ``pick_order``
-    wins; ``name`` is a struct of its ``payload`` and NULL when none covers the
-    point. Intervals are listed once per hour they touch (an interval ending
-    before it starts covers nothing), so each point meets only the intervals
-    that share its key and hour. ``point_id`` must be unique.
+    Bounds are inclusive; among covering intervals the earliest ``start`` wins,
+    then the smallest ``tie_break``; ``name`` is a struct of its ``payload`` and
+    NULL when none covers the point. The intervals are first cut into disjoint
+    winning segments, which are listed once per hour they touch: being
+    disjoint, a key lists at most the hours of its calendar span, however much
+    its intervals overlap. Each point then meets at most one segment in an equi
+    join on (key, hour), so no top-1 step follows the join.
     """
-    hours = intervals.where(F.col(end) >= F.col(start)).select(
+    segments = winning_segments(intervals, interval_key, start, end, tie_break)
+    hours = segments.select(
         F.col(interval_key).alias("_ik"),
-        F.col(start).alias("_s"),
+        F.col("_seg_start").alias("_s"),
         F.col(end).alias("_e"),
-        *[o.alias(f"_o{i}") for i, o in enumerate(pick_order)],
-        F.struct(*payload).alias("_payload"),
-        F.explode(F.sequence(hour_index(F.col(start)), hour_index(F.col(end)))).alias("_hr"),
+        F.struct(*payload).alias(name),
+        F.explode(F.sequence(hour_index(F.col("_seg_start")), hour_index(F.col(end)))).alias("_hr"),
     )
     keyed = points.withColumn("_hr", hour_index(F.col(point_time)))
     cond = (
@@ -136,15 +174,7 @@ def interval_lookup(
         & (hours["_s"] <= keyed[point_time])
         & (keyed[point_time] <= hours["_e"])
     )
-    joined = keyed.join(hours, cond, "left")
-    w = Window.partitionBy(keyed[point_key], keyed["_hr"], F.col(point_id)).orderBy(
-        *[F.col(f"_o{i}").asc_nulls_last() for i in range(len(pick_order))]
-    )
-    return (
-        joined.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select(*[keyed[c] for c in points.columns], F.col("_payload").alias(name))
-    )
+    return keyed.join(hours, cond, "left").select(*[keyed[c] for c in points.columns], hours[name])
 
 
 def count_overlaps(intervals: DataFrame, interval_id: str, key: str, start: str, end: str, name: str) -> DataFrame:

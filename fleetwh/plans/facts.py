@@ -200,10 +200,9 @@ def covering_shift(facts: DataFrame, shifts: DataFrame) -> DataFrame:
     the earliest start, then the smallest waybill number."""
     return interval_lookup(
         facts, shifts,
-        point_id="ride_id", point_key="car_plate_num", interval_key="car_plate_num",
+        point_key="car_plate_num", interval_key="car_plate_num",
         point_time="ride_arrival_dt", start="work_start_dt", end="work_end_dt",
-        pick_order=[F.col("work_start_dt"), F.col("waybill_num")],
-        payload=["waybill_num", "driver_pers_num"], name="_shift",
+        tie_break=["waybill_num"], payload=["waybill_num", "driver_pers_num"], name="_shift",
     )
 
 

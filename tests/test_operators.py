@@ -88,15 +88,16 @@ def test_asof_join_matches_brute_force(spark):
 def test_interval_lookup_matches_brute_force(spark):
     rnd = random.Random(5)
     shifts = []
-    for i in range(40):
-        s = T0 + dt.timedelta(minutes=rnd.randrange(0, 3000))
-        e = s + dt.timedelta(minutes=rnd.randrange(-60, 900))
+    for i in range(60):
+        s = T0 + dt.timedelta(minutes=30 * rnd.randrange(0, 100))
+        e = s + dt.timedelta(minutes=30 * rnd.randrange(-2, 60))
         shifts.append((f"w{i:02d}", rnd.choice(["a", "b"]), s, e))
-    points = [(i, rnd.choice(["a", "b", "c"]), T0 + dt.timedelta(minutes=rnd.randrange(0, 3500))) for i in range(120)]
+    points = [(i, rnd.choice(["a", "b", "c"]), T0 + dt.timedelta(minutes=15 * rnd.randrange(0, 300))) for i in range(300)]
+    points += [(1000 + i, s[1], s[3]) for i, s in enumerate(shifts)]  # exactly at an end
     out = interval_lookup(
         spark.createDataFrame(points, "pid long, key string, t timestamp_ntz"),
         spark.createDataFrame(shifts, "wid string, key string, s timestamp_ntz, e timestamp_ntz"),
-        "pid", "key", "key", "t", "s", "e", [F.col("s"), F.col("wid")], ["wid"], "hit",
+        "key", "key", "t", "s", "e", ["wid"], ["wid"], "hit",
     )
     got = {r.pid: (r.hit.wid if r.hit else None) for r in out.collect()}
     want = {}
