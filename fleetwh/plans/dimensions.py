@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwh.functions.keys import clean_card, personnel_number
@@ -145,10 +145,44 @@ def dim_clients_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_clients(read_source(spark, source_dir, "rides"))
 
 
+# --- dimensions kept in a table store ------------------------------------------
+#
+# A history is stored as two parts: closed versions, which never change again
+# and are only appended to, and open versions (end 2222-12-31 23:59:59), one
+# or two per key, which each run replaces. An incremental run therefore reads
+# and rewrites only the open part, never the whole history.
+
+def _is_open() -> Column:
+    return F.col("end_dt") == open_end()
+
+
+def store_dimension(store: TableStore, name: str, table: DataFrame) -> DataFrame:
+    """Store a full build of a history as its closed and open parts."""
+    store.replace(f"{name}_closed", table.where(~_is_open()))
+    store.replace(f"{name}_open", table.where(_is_open()))
+    return read_dimension(store, name)
+
+
+def read_dimension(store: TableStore, name: str) -> DataFrame:
+    return store.read(f"{name}_closed").unionByName(store.read(f"{name}_open"))
+
+
+def extend_stored_dimension(store: TableStore, name: str, source: DataFrame, extend) -> DataFrame:
+    """Run ``extend`` (one of the ``extend_dim_*``) over the open part only.
+
+    The latest version of every key is open, so the open part alone gives the
+    watermark; versions closed by this run are appended to the closed part.
+    """
+    changed = extend(store.read(f"{name}_open"), source)
+    store.append(f"{name}_closed", changed.where(~_is_open()))
+    store.replace(f"{name}_open", changed.where(_is_open()))
+    return read_dimension(store, name)
+
+
 def _two_step(spark, source, time_col, build, extend, name, cut):
     store = TableStore(spark)
-    store.replace(name, build(source.where(F.col(time_col) < wall_time(cut))))
-    return store.replace(name, extend(store.read(name), source))
+    store_dimension(store, name, build(source.where(F.col(time_col) < wall_time(cut))))
+    return extend_stored_dimension(store, name, source, extend)
 
 
 def dim_cars_incremental(spark: SparkSession, source_dir: str, cut: dt.datetime = INCREMENTAL_CUT) -> DataFrame:

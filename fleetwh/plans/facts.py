@@ -236,17 +236,26 @@ def fact_rides_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def extend_fact_rides(store: TableStore, movement: DataFrame, rides: DataFrame, shifts: DataFrame) -> DataFrame:
     """Add rides completed since the last load, with the look-back margins of the
     load: orders placed after (latest arrival - 1 hour), drivers among shifts
-    starting after (latest arrival - 1 day). Then remove replays from the whole
-    table. Orders older than the margin that complete later are not picked up.
+    starting after (latest arrival - 1 day). Orders older than the margin that
+    complete later are not picked up.
+
+    Replays are removed before appending: new ids are all larger than existing
+    ones, so a new fact is dropped when an existing fact (or a smaller new one)
+    has its (arrival, end, plate), and existing facts never change. A replay
+    shares its arrival time with the fact it repeats, so only existing facts
+    arriving no sooner than the first new arrival are read.
     """
     existing = store.read("fact_rides")
     latest = high_watermark(existing, "ride_arrival_dt")
     last_id = high_watermark(existing, "ride_id") or 0
     rides = lookback_scan(rides, "dt", latest, ORDER_LOOKBACK)
     shifts = lookback_scan(shifts, "work_start_dt", latest, SHIFT_LOOKBACK)
-    new = attach_drivers(numbered_facts(movement, rides, last_id), shifts).select(*FACT_RIDES_COLUMNS)
-    store.append("fact_rides", new)
-    return store.replace("fact_rides", drop_replays(store.read("fact_rides")))
+    new = drop_replays(numbered_facts(movement, rides, last_id))
+    first_arrival = high_watermark(new.select(F.col("ride_arrival_dt").alias("_a")).agg(F.min("_a").alias("_a")), "_a")
+    recent = existing if first_arrival is None else existing.where(F.col("ride_arrival_dt") >= wall_time(first_arrival))
+    cond = [new[c].eqNullSafe(recent[c]) for c in DUPLICATE_KEY]
+    fresh = new.join(recent.select(*DUPLICATE_KEY), cond, "left_anti")
+    return store.append("fact_rides", attach_drivers(fresh, shifts).select(*FACT_RIDES_COLUMNS))
 
 
 def fact_rides_incremental(spark: SparkSession, source_dir: str, cut: dt.datetime = INCREMENTAL_CUT) -> DataFrame:

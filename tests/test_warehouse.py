@@ -13,7 +13,7 @@ def test_rerun_from_a_reopened_store_adds_nothing(spark, data_root, scratch):
     first = {r.table_name: r.rows_cnt for r in run_warehouse(spark, folder, TableStore(spark, root), dt.date(2024, 1, 30)).collect()}
     assert set(first) == set(TABLES) and first["fact_rides"] > 0
     reopened = TableStore(spark, root)
-    assert all(reopened.exists(t) for t in TABLES)
+    assert all(reopened.exists(t if not t.startswith("dim_") else t + "_open") for t in TABLES)
     before = sorted(map(tuple, reopened.read("fact_rides").collect()))
     again = {r.table_name: r.rows_cnt for r in run_warehouse(spark, folder, reopened, dt.date(2024, 1, 30)).collect()}
     assert again == first
