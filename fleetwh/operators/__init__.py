@@ -6,7 +6,7 @@ from fleetwh.operators.numbering import number_rows
 from fleetwh.operators.ordered import next_in_key, ordinal_in_key, running_totals_in_key
 from fleetwh.operators.lineage import materialize
 from fleetwh.operators.store import TableStore
-from fleetwh.operators.temporal import asof_join, count_overlaps, interval_lookup
+from fleetwh.operators.temporal import asof_join, count_overlaps, interval_lookup, winning_segments
 
 __all__ = [
     "TableStore",
@@ -25,4 +25,5 @@ __all__ = [
     "reclose",
     "rows_after",
     "running_totals_in_key",
+    "winning_segments",
 ]

@@ -74,3 +74,21 @@ def test_incremental_run_skips_rows_at_the_watermark_and_reruns_change_nothing(s
     assert rows == [("X", T(2024, 1, 7), "Y"), ("Z", OPEN_END, "N")]
     twice = extend_dim_drivers(store.read("dim_drivers"), source)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_histories_tile_time_with_one_open_version(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from fleetwh.plans.dimensions import dim_clients_load, dim_drivers_load
+
+    folder = os.path.join(data_root, "odd")
+    for table, key in ((dim_drivers_load(spark, folder), "personnel_num"), (dim_clients_load(spark, folder), "phone_num")):
+        versions = defaultdict(list)
+        for r in table.select(key, "start_dt", "end_dt", "deleted_flag").collect():
+            versions[r[0]].append((r.start_dt, r.end_dt, r.deleted_flag))
+        for rows in versions.values():
+            rows.sort(key=lambda v: (v[0], v[1]))
+            assert [v[2] for v in rows].count("N") == 1 and rows[-1][1] == OPEN_END
+            for (_, end, _), (nxt, _, _) in zip(rows, rows[1:]):
+                assert end == nxt
