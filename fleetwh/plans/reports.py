@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwh.functions.money import average_speed, driver_payout, over_speed_limit
-from fleetwh.functions.time import day_index, format_hh_mm, micros_between, wall_time, worked_in_24h
+from fleetwh.functions.time import day_index, format_hh_mm, micros_between, seconds_between, wall_time, worked_in_24h
 from fleetwh.operators.incremental import high_watermark
 from fleetwh.operators.keys import encode_keys
 from fleetwh.operators.ordered import next_in_key, ordinal_in_key
@@ -232,3 +232,30 @@ def shift_worked_24h(spark: SparkSession, source_dir: str) -> DataFrame:
         "waybill_num", "driver_pers_num", "work_start_dt", "next_waybill_num",
         F.col("worked_seconds").cast("long").alias("worked_seconds"),
     )
+
+
+MIN_REST_SECONDS = 8 * 3600
+
+
+def shift_gaps(shifts: DataFrame) -> DataFrame:
+    """Each shift with its driver's previous shift (by start, then waybill number)
+    and the rest between them: negative when the shifts overlap."""
+    prev = next_in_key(
+        shifts,
+        ["driver_pers_num"],
+        [F.col("work_start_dt").desc(), F.col("waybill_num").desc()],
+        -day_index(F.col("work_start_dt")),
+        {"prev_waybill_num": "waybill_num", "_prev_end": "work_end_dt"},
+    )
+    rest = seconds_between("_prev_end", "work_start_dt")
+    return prev.select(
+        "waybill_num", "driver_pers_num", "work_start_dt", "prev_waybill_num",
+        rest.alias("rest_seconds"),
+        F.coalesce(rest < MIN_REST_SECONDS, F.lit(False)).alias("short_rest"),
+    )
+
+
+def driver_shift_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rest before every shift: time since the driver's previous shift ended,
+    flagging rests under 8 hours (overlaps included), beside the overtime report."""
+    return shift_gaps(fact_waybills_load(spark, source_dir))
