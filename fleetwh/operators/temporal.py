@@ -8,7 +8,7 @@ listing the hours each interval covers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwh.functions.time import day_index, hour_index
