@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetwh.plans import clients, facts, reports
+from fleetwh.plans import clients, facts, quality, reports, summaries
 
 
 def plan_of(df) -> str:
@@ -12,7 +12,12 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [facts.fact_rides_load, reports.rep_drivers_payments_load, clients.payment_client_match_load]
+    "job",
+    [
+        facts.fact_rides_load, reports.rep_drivers_payments_load, clients.payment_client_match_load,
+        clients.rep_clients_hist_load, quality.waybill_conflicts, summaries.car_version_at_ride,
+        reports.rep_drivers_overtime_load,
+    ],
 )
 def test_no_python_udf_or_cartesian_product(spark, data_root, job):
     plan = plan_of(job(spark, os.path.join(data_root, "sf0.001")))
