@@ -57,3 +57,24 @@ def test_payment_stream_ids_grow_by_batch(spark, scratch):
     # 10:01 belongs to the 10:30 slot, already holding 10:29: the later batch updates that row.
     assert [(r.slot_dt, r.payments_cnt, r.amount_sum) for r in totals] == [(dt.datetime(2024, 1, 15, 10, 30), 2, 12)]
     assert jobs.payment_stream_fact(spark, out).where(F.col("card_num") == "41").count() == 1
+
+
+def test_a_replayed_epoch_is_read_once(spark, scratch):
+    from pyspark.sql import types as T
+
+    from fleetwh.streaming.epochs import EpochTables
+
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    tables = EpochTables(spark, os.path.join(scratch, "epochs"))
+    crashed = tables.begin(0)
+    crashed.write("numbers", spark.createDataFrame([(1,), (2,)], schema))  # never committed
+    assert not tables.is_committed(0)
+    replay = tables.begin(0)
+    replay.write("numbers", spark.createDataFrame([(1,), (2,)], schema))
+    replay.commit()
+    later = tables.begin(1)
+    later.write("numbers", spark.createDataFrame([(3,)], schema))
+    later.commit()
+    assert sorted(r.n for r in tables.read("numbers", schema).collect()) == [1, 2, 3]
+    assert sorted(r.n for r in tables.read("numbers", schema, before=1).collect()) == [1, 2]
+    assert [r.n for r in tables.latest("numbers", schema, before=2).collect()] == [3]
