@@ -74,3 +74,56 @@ def test_payment_line_classification(spark, generated):
     got.update({r.line_no: r.reason for r in batch.quarantine.collect()})
     want = {i + 2: c for i, c in enumerate(map(classify, generated)) if c is not None}
     assert got == want
+
+
+# Made-up waybill bodies, cut at random places to make malformed files.
+WAYBILL_TEMPLATE = (
+    '<?xml version="1.0" encoding="UTF-8"?>\n<waybills>\n  <waybill issuedt="{issued}">\n'
+    "    <car>A{car:03d}AA63</car>\n    <model>M</model>\n"
+    "    <driver><name>N</name><license>63 {lic:02d}&#160;000001</license><validto>2030-01-01</validto></driver>\n"
+    "    <period><start>{start}</start><stop>{stop}</stop></period>\n  </waybill>\n</waybills>\n"
+)
+
+
+@st.composite
+def waybill_bodies(draw):
+    t = draw(moments)
+    body = WAYBILL_TEMPLATE.format(
+        issued=t.strftime("%Y-%m-%d %H:%M:%S"), car=draw(st.integers(0, 999)), lic=draw(st.integers(0, 99)),
+        start=t.strftime("%Y-%m-%d %H:%M:%S"),
+        stop=draw(st.sampled_from([(t + dt.timedelta(hours=8)).strftime("%Y-%m-%d %H:%M:%S"), "2024-13-01 00:00:00", "soon"])),
+    )
+    kind = draw(st.sampled_from(["whole", "cut", "empty", "blank"]))
+    if kind == "cut":
+        return body[: draw(st.integers(1, len(body) - 13))]
+    return {"whole": body, "empty": "", "blank": " \n\t"}[kind]
+
+
+def waybill_reason(body: str):
+    import xml.etree.ElementTree as ET
+
+    if body.strip() == "":
+        return "empty"
+    try:
+        root = ET.fromstring(body.encode())
+    except ET.ParseError:
+        return "malformed"
+    for w in root.iter("waybill"):
+        stop = w.findtext("period/stop") or ""
+        try:
+            dt.datetime.strptime(stop, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return "incomplete"
+    return None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(waybill_bodies(), min_size=1, max_size=60))
+def test_waybill_file_classification(spark, bodies):
+    from fleetwh.sources import parse_waybill_files
+
+    rows = [(f"wb{i:012d}.xml", dt.datetime(2024, 1, 2), b) for i, b in enumerate(bodies)]
+    batch = parse_waybill_files(spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, body string"))
+    got = {r.file_name: r.reason for r in batch.quarantine.collect()}
+    got.update({r.file_name: None for r in batch.shifts.collect()})
+    assert got == {name: waybill_reason(body) for name, _, body in rows}
