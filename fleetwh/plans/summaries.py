@@ -189,14 +189,19 @@ def car_days(facts: DataFrame, shifts: DataFrame) -> DataFrame:
         F.coalesce("facts_cnt", zero).cast("bigint").alias("facts_cnt"),
         F.coalesce("busy_seconds", zero).cast("bigint").alias("busy_seconds"),
         F.coalesce("shift_seconds", zero).cast("bigint").alias("shift_seconds"),
-        F.when(F.col("shift_seconds") > 0, F.round(F.coalesce("busy_seconds", zero) / F.col("shift_seconds"), 4))
-        .cast("double").alias("utilization"),
+        F.when(
+            F.col("shift_seconds") > 0,
+            F.round(
+                F.coalesce("busy_seconds", zero).cast("decimal(20,0)") / F.col("shift_seconds").cast("decimal(20,0)"), 4
+            ),
+        ).cast("decimal(12,4)").alias("utilization"),
     )
 
 
 def car_daily_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """How busy each car is per day: time from arrival to ride end or cancellation
-    (attributed to the arrival day) against the time its shifts cover that day."""
+    (attributed to the arrival day) against the time its shifts cover that day;
+    ``utilization`` is their exact ratio rounded half up to 4 places."""
     return car_days(fact_rides_load(spark, source_dir), fact_waybills_load(spark, source_dir))
 
 
