@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetwh.functions.keys import clean_plate
 from fleetwh.functions.time import wall_time
 from fleetwh.operators.incremental import high_watermark, lookback_scan, new_files
+from fleetwh.operators.lineage import materialize
 from fleetwh.operators.numbering import number_rows
 from fleetwh.operators.store import TableStore
 from fleetwh.operators.temporal import interval_lookup
@@ -228,6 +229,17 @@ def fact_rides_from(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_rides(movement, rides, fact_waybills_load(spark, source_dir))
 
 
+def rides_and_shifts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ride fact and the shifts it was built from, parsing the waybills once.
+
+    The shifts are checkpointed because both the fact and the caller read them.
+    """
+    shifts = materialize(fact_waybills_load(spark, source_dir))
+    movement = read_source(spark, source_dir, "movement")
+    rides = read_source(spark, source_dir, "rides")
+    return fact_rides(movement, rides, shifts), shifts
+
+
 def fact_rides_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ride facts folded from the whole event log, with drivers and without replays."""
     return fact_rides_from(spark, source_dir)

@@ -12,7 +12,7 @@ from fleetwh.operators.keys import encode_keys
 from fleetwh.operators.ordered import next_in_key
 from fleetwh.operators.temporal import asof_join
 from fleetwh.plans.dimensions import dim_cars_load, dim_clients_load, dim_drivers_load
-from fleetwh.plans.facts import fact_payments_load, fact_rides_load, fact_waybills_load
+from fleetwh.plans.facts import fact_payments_load, fact_rides_load, rides_and_shifts
 from fleetwh.plans.reports import rep_drivers_overtime, rep_drivers_payments, rep_drivers_violations
 
 MONTH_START = dt.datetime(2024, 1, 1)
@@ -21,9 +21,9 @@ MONTH_END = dt.datetime(2024, 2, 1)
 
 def rides_without_driver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ride facts no shift covers, split by whether the car has any waybill at all."""
-    facts = fact_rides_load(spark, source_dir)
+    facts, shifts = rides_and_shifts(spark, source_dir)
     # One row per plate with a waybill: bounded by the fleet, not by the data.
-    plates = fact_waybills_load(spark, source_dir).select("car_plate_num").distinct().withColumn("_has", F.lit(True))
+    plates = shifts.select("car_plate_num").distinct().withColumn("_has", F.lit(True))
     return (
         facts.where(F.col("driver_pers_num").isNull())
         .join(plates, "car_plate_num", "left")
@@ -119,8 +119,7 @@ def _per_driver(df: DataFrame, key: str, *aggs) -> DataFrame:
 
 def driver_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """January totals per driver, joining rides with the payout, speeding and overtime reports."""
-    facts = fact_rides_load(spark, source_dir)
-    shifts = fact_waybills_load(spark, source_dir)
+    facts, shifts = rides_and_shifts(spark, source_dir)
     drivers = dim_drivers_load(spark, source_dir)
 
     def in_month(c):
@@ -202,7 +201,7 @@ def car_daily_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """How busy each car is per day: time from arrival to ride end or cancellation
     (attributed to the arrival day) against the time its shifts cover that day;
     ``utilization`` is their exact ratio rounded half up to 4 places."""
-    return car_days(fact_rides_load(spark, source_dir), fact_waybills_load(spark, source_dir))
+    return car_days(*rides_and_shifts(spark, source_dir))
 
 
 def card_switches(clients: DataFrame) -> DataFrame:
