@@ -48,3 +48,37 @@ def test_cuts_do_not_depend_on_the_session_time_zone(spark, data_root):
         assert diff(result, folder, duckdb_sql.PENDING_PAYMENT_FILES_BY_SLOT_SQL) is None
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_two_daily_runs_equal_the_two_step_loads(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from fleetwh.functions.time import wall_time
+    from fleetwh.plans import dimensions, duckdb_sql
+    from fleetwh.sources.tables import read_source
+    from tests.compare import diff
+
+    folder = os.path.join(data_root, "odd")
+    cut = dt.datetime(2024, 1, 15)
+    # Day one sees the inputs as they stood before the cut.
+    day_one = os.path.join(scratch, "day_one")
+    early = {
+        "car_pool": F.col("update_dt") < wall_time(cut),
+        "drivers": F.col("update_dt") < wall_time(cut),
+        "rides": F.lit(True),
+        "movement": F.col("dt") < wall_time(cut),
+        "waybill_files": F.col("landed_at") < wall_time(cut),
+        "payment_lines": F.col("landed_at") < wall_time(cut),
+    }
+    for table, keep in early.items():
+        read_source(spark, folder, table).where(keep).write.parquet(os.path.join(day_one, f"{table}.parquet"))
+    root = os.path.join(scratch, "warehouse")
+    run_warehouse(spark, day_one, TableStore(spark, root), dt.date(2024, 1, 15))
+    store = TableStore(spark, root)
+    run_warehouse(spark, folder, store, dt.date(2024, 1, 30))
+    assert diff(dimensions.read_dimension(store, "dim_drivers"), folder, duckdb_sql.DIM_DRIVERS_LOAD_SQL) is None
+    assert diff(dimensions.read_dimension(store, "dim_cars"), folder, duckdb_sql.DIM_CARS_LOAD_SQL) is None
+    assert diff(store.read("fact_waybills"), folder, duckdb_sql.FACT_WAYBILLS_LOAD_SQL) is None
+    assert diff(store.read("fact_rides"), folder, duckdb_sql.FACT_RIDES_INCREMENTAL_SQL) is None
+    no_ids = duckdb_sql.FACT_PAYMENTS_LOAD_SQL.replace("SELECT transaction_id, transaction_dt", "SELECT transaction_dt")
+    assert diff(store.read("fact_payments").drop("transaction_id"), folder, no_ids) is None
