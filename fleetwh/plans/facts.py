@@ -41,6 +41,7 @@ SHIFT_LOOKBACK = dt.timedelta(days=1)
 # --- waybills ---------------------------------------------------------------
 
 def waybill_batch(spark: SparkSession, source_dir: str) -> WaybillBatch:
+    """Parsed shifts and quarantined files of every landed waybill file."""
     return parse_waybill_files(read_source(spark, source_dir, "waybill_files"))
 
 
@@ -78,6 +79,7 @@ def waybill_file_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- payments ---------------------------------------------------------------
 
 def payment_batch(spark: SparkSession, source_dir: str) -> PaymentBatch:
+    """Parsed transactions, quarantined lines and first-copy lines of every payment file."""
     return parse_payment_lines(read_source(spark, source_dir, "payment_lines"))
 
 
@@ -224,6 +226,7 @@ def fact_rides(movement: DataFrame, rides: DataFrame, shifts: DataFrame) -> Data
 
 
 def fact_rides_from(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ride fact built from the event log, the orders and the landed waybills."""
     movement = read_source(spark, source_dir, "movement")
     rides = read_source(spark, source_dir, "rides")
     return fact_rides(movement, rides, fact_waybills_load(spark, source_dir))

@@ -37,3 +37,19 @@ def test_watermark_filter_reaches_the_scan(spark, data_root):
     plan = df.select("dt", F.col("client_phone"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(dt), GreaterThan(dt," in plan
     assert "ReadSchema: struct<dt:timestamp_ntz,client_phone:string>" in plan
+
+
+def test_every_query_says_what_it_does():
+    import inspect
+
+    from fleetwh.plans import dimensions, payment_slots, warehouse
+
+    modules = [clients, dimensions, facts, payment_slots, quality, reports, summaries, warehouse]
+    missing = []
+    for module in modules:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "source_dir"] and not name.startswith("_"):
+                if not (fn.__doc__ or "").strip():
+                    missing.append(f"{module.__name__}.{name}")
+    assert missing == []
