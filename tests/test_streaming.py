@@ -78,3 +78,40 @@ def test_a_replayed_epoch_is_read_once(spark, scratch):
     assert sorted(r.n for r in tables.read("numbers", schema).collect()) == [1, 2, 3]
     assert sorted(r.n for r in tables.read("numbers", schema, before=1).collect()) == [1, 2]
     assert [r.n for r in tables.latest("numbers", schema, before=2).collect()] == [3]
+
+
+def test_ride_fold_holds_a_ride_until_its_late_event_arrives(spark, scratch):
+    from decimal import Decimal
+
+    out, cp, landing = (os.path.join(scratch, p) for p in ("out", "checkpoint", "landing"))
+    move = "movement_id long, ride long, car_plate_num string, event string, dt timestamp_ntz"
+    t = dt.datetime(2024, 1, 10, 8)
+    # Made-up event log in three landings: ride 1's END reaches the log late,
+    # after events of ride 2 that happened a day later.
+    landings = [
+        [(1, 1, "A1", "READY", t), (2, 1, "A1", "BEGIN", t + dt.timedelta(minutes=5))],
+        [(3, 2, "A1", "READY", t + dt.timedelta(days=1)), (4, 2, "A1", "CANCEL", t + dt.timedelta(days=1, minutes=2))],
+        [(5, 1, "A1", "END", t + dt.timedelta(minutes=30)), (6, 3, "A1", "READY", t + dt.timedelta(days=4))],
+    ]
+    base = time.time() - 3600
+    for i, rows in enumerate(landings):
+        path = os.path.join(landing, f"slice{i}")
+        spark.createDataFrame(rows, move).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (base + i, base + i))
+    rides = spark.createDataFrame(
+        [(r, t, f"+7000000000{r}", None, "a", "b", Decimal("5.00"), Decimal("300.00")) for r in (1, 2, 3)],
+        "ride_id long, dt timestamp_ntz, client_phone string, card_num string, point_from string, point_to string, "
+        "distance decimal(9,2), price decimal(12,2)",
+    )
+    shifts = spark.createDataFrame(
+        [], "waybill_num string, issue_dt timestamp_ntz, car_plate_num string, work_start_dt timestamp_ntz, "
+            "work_end_dt timestamp_ntz, driver_pers_num string")
+    src = spark.readStream.schema(move).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landing)
+    jobs.start_ride_event_fold(src, rides, shifts, out, cp).awaitTermination()
+    before_flush = {(r.ride_arrival_dt, r.ride_start_dt, r.ride_end_dt) for r in jobs.ride_stream_fact(spark, out).collect()}
+    # Ride 1 was held while its END was missing, and is complete once final.
+    assert before_flush == {(t, t + dt.timedelta(minutes=5), t + dt.timedelta(minutes=30)),
+                            (t + dt.timedelta(days=1), None, t + dt.timedelta(days=1, minutes=2))}
+    jobs.flush_ride_events(spark, out, rides, shifts)
+    assert jobs.ride_stream_fact(spark, out).count() == 2  # ride 3 is a lone READY: no fact
