@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwh.llm.tables import read_table, settle
+from fleetwh.llm.tables import id_and_text, read_table, settle
 
 #: A chunk has 256 to 4096 characters and ends after the first of these letter pairs in it (or with the text).
 CHUNK = r"(?s).{256,4096}?(?:[aeiou][dkm] |$)|.+"
@@ -44,9 +44,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal when identical after white-space runs become one space;
     null counts as empty. Returns ``<id_col>, keep_id`` (the smallest id of the
     group), ``group_size, kept`` and ``text_sha256`` (of the normalized text).
-    Ids are unique. An empty table gives an empty result; other columns are not read.
+    Ids are unique; a row without one is left out. An empty table gives an empty result; other columns are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), normalized_text(F.col(text_col)).alias("text"))
+    texts = id_and_text(docs, id_col, text_col).withColumn("text", normalized_text(F.col("text")))
     chunked = texts.select("id", F.sha2("text", 256).alias("text_sha256"), text_chunks(F.col("text")).alias("chunks"))
     # Two chunks share one of 2^64 identifiers about once in 10^10 chunks, so this set stays tiny at any size.
     ambiguous = settle(ambiguous_chunks(chunked)).select("ids").scalar()

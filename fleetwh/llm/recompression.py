@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 
-#: After four rounds a symbol covers up to 16 tokens, more than the windows looked for here.
-ROUNDS = 4
+#: Two rounds give symbols of up to four tokens and more for runs. Longer ones fit into fewer of the windows
+#: around them, so that neighbouring windows would share fewer anchors.
+ROUNDS = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _NONE = np.uint64(2**64 - 1)
 #: Tokens worked on at once, so that the arrays stay in the processor's cache.

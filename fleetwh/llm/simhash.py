@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwh.llm.components import connected_components
-from fleetwh.llm.tables import read_table, settle
+from fleetwh.llm.tables import id_and_text, read_table, settle
 
 TILE_ROWS = 1024
 #: Hashes whose bits are counted at once, so that a text of any length needs little memory.
@@ -135,10 +135,12 @@ def simhash_components(
 
     Documents are linked when their fingerprints differ in at most ``radius``
     bits; ``component_id`` is the smallest id reachable over links. Ids are
-    unique longs. Null, empty and blank texts have fingerprint 0 and are linked like any
-    other. An empty table gives an empty result; other columns are not read.
+    unique longs; a row without one is left out. Null, empty and blank texts
+    have fingerprint 0 and are linked like any other. An empty table gives an
+    empty result; other columns are not read.
     """
-    marked = settle(docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fp")))
+    texts = id_and_text(docs, id_col, text_col)
+    marked = settle(texts.select("id", fingerprint_column(F.col("text"), shingle_words).alias("fp")))
     # Copies share a fingerprint: one row, with the smallest id, stands for all of them.
     prints = settle(marked.groupBy("fp").agg(F.min("id").alias("id")))
     classes = connected_components(near_fingerprints(prints, radius))

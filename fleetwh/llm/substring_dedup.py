@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetwh.llm.recompression import window_anchors, window_names
 from fleetwh.llm.tables import read_table
@@ -49,13 +50,15 @@ class _Batch:
         self.at = np.arange(len(self.doc)) + before[self.doc]
 
 
-def _first_of_each(keys: tuple[np.ndarray, ...], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order by key and id, and where in it another key begins."""
-    order = np.lexsort((ids, *keys))
+def _first_and_last(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the smallest and the largest id among the rows with its key."""
+    order = np.lexsort((ids, keys))
     begins = np.ones(len(order), bool)
-    if len(order):
-        begins[1:] = np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys])
-    return order, begins
+    begins[1:] = keys[order][1:] != keys[order][:-1]
+    ends = np.roll(begins, -1)
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(begins) - 1
+    return ids[order][begins][group], ids[order][ends][group]
 
 
 def _columns(**columns: np.ndarray) -> pa.RecordBatch:
@@ -63,10 +66,10 @@ def _columns(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _anchor_rows(window: int) -> Callable:
-    """``route, anchor, id, shared``: every anchor of every document.
+    """``anchor, apart, id, shared``: the anchors of every document.
 
     Where documents of one batch share an anchor, only the first asks the
-    others (``route`` is the anchor); the rest know the answer and travel by
+    others (``apart`` is 0); the rest know the answer and are dealt out by
     their own id, so an anchor of very many documents doesn't gather them.
     """
 
@@ -78,23 +81,17 @@ def _anchor_rows(window: int) -> Callable:
             new = np.ones(len(anchors), bool)
             new[1:] = (anchors[1:] != anchors[:-1]) | (b.doc[1:] != b.doc[:-1])
             anchors, ids = anchors[new], b.ids[b.doc[new]]
-            order, begins = _first_of_each((anchors,), ids)
-            anchors, ids = anchors[order], ids[order]
-            once = begins.copy()
-            once[1:] |= ids[1:] != ids[:-1]
-            anchors, ids, begins = anchors[once], ids[once], begins[once]
-            group = np.cumsum(begins) - 1
-            shared = np.bincount(group)[group] > 1 if len(group) else begins
-            yield _columns(route=np.where(begins, anchors, ids), anchor=anchors, id=ids, shared=shared)
+            first, last = _first_and_last(anchors, ids)
+            yield _columns(anchor=anchors, apart=np.where(ids == first, 0, ids), id=ids, shared=first != last)
 
     return rows
 
 
 def _window_rows(window: int) -> Callable:
-    """``name, check, id, start, known``: the windows around shared anchors.
+    """``name, check, apart, id, start``: the windows around shared anchors.
 
     As with anchors, only a batch's first document with a window asks for an
-    earlier one; the others are known to repeat it.
+    earlier one; the others are known to repeat it, and ``apart`` is not 0.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,79 +109,80 @@ def _window_rows(window: int) -> Callable:
             at, doc = b.at[wanted], b.doc[wanted]
             name, check = (n[at].view(np.int64) for n in window_names(b.names, window))
             ids, start = b.ids[doc], at - b.starts[doc]
-            order, begins = _first_of_each((name, check), ids)
-            name, check, ids, start = (x[order] for x in (name, check, ids, start))
-            first = ids[np.flatnonzero(begins)][np.cumsum(begins) - 1] if len(ids) else ids
-            known = ids != first
+            first, _ = _first_and_last(name, ids)
             yield _columns(
-                name=np.where(known, ids, name), check=np.where(known, start, check), id=ids, start=start, known=known
+                name=name, check=check.astype(np.int32), apart=np.where(ids == first, 0, ids & 0x7FFFFFFF | 1).astype(np.int32),
+                id=ids, start=start.astype(np.int32),
             )
 
     return rows
 
 
-def _keep_words(window: int) -> Callable:
+def _keep_words(window: int, keep_untouched: bool) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts, removed = [], [], []
             for text, starts in zip(batch.column("text"), batch.column("starts")):
-                words = (text.as_py() or b"").split()
-                gone = 0
+                text = text.as_py() or b""
+                words = text.split()
+                counts.append(len(words))
                 if starts.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
                     begin = starts.values.to_numpy()
                     np.add.at(change, begin, 1)
                     np.add.at(change, begin + window, -1)
-                    stays = np.cumsum(change[:-1]) == 0
-                    gone = len(words) - int(stays.sum())
-                    counts.append(len(words))
-                    words = [w for w, s in zip(words, stays.tolist()) if s]
-                else:
-                    counts.append(len(words))
-                removed.append(gone)
-                kept.append(b" ".join(words).decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["id", "n_words", "n_removed", "kept_text"],
-            )
+                    words = [w for w, covers in zip(words, np.cumsum(change).tolist()) if not covers]
+                removed.append(counts[-1] - len(words))
+                if not keep_untouched or removed[-1]:
+                    text = b" ".join(words)
+                kept.append(text.decode("utf-8", "replace"))
+            columns = {"n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+            columns = {"id": batch.column("id"), "row": batch.column("row")} | columns | {"kept_text": pa.array(kept, pa.string())}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return rows
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
-    """``<id_col>, n_words, n_removed, kept_text``: every document without the passages of earlier ones.
+def remove_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, keep_untouched: bool = False
+) -> DataFrame:
+    """``<id_col>, n_words, n_removed, kept_text, row``: every document without the passages of earlier ones.
 
     Words are what ASCII white space separates. A word goes when a run of
     ``window`` words that covers it also occurs in a document with a smaller
     id; all runs are judged on the texts as given. ``kept_text`` joins the
-    other words by one space. Null, empty and short texts lose nothing, and a
-    passage repeated inside one document stays. Ids are unique longs. Other columns are
-    not read; an empty table gives an empty result.
+    other words by one space; with ``keep_untouched`` a text that loses nothing
+    keeps its white space. ``row`` is a struct of all given columns but the text.
+    Null, empty and short texts lose nothing, and a
+    passage repeated inside one document stays. Ids are unique longs; a row without one is left out.
+    An empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    anchors = texts.mapInArrow(_anchor_rows(window), "route long, anchor long, id long, shared boolean")
-    same = Window.partitionBy("route", F.when(F.col("route") == F.col("anchor"), 0).otherwise(1))
-    # Rows that travelled by their id are shared already; only the others need their group's answer.
-    shared = (
-        anchors.withColumn("shared", F.max("shared").over(same) | (F.min("id").over(same) < F.max("id").over(same)))
-        .where("shared")
-        .groupBy("id")
-        .agg(F.collect_list("anchor").alias("anchors"))
+    row = F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("row")
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), row)
+    anchors = texts.select("id", "text").mapInArrow(
+        _anchor_rows(window), "anchor long, apart long, id long, shared boolean"
     )
+    same = Window.partitionBy("anchor", "apart")
+    asked = F.max("shared").over(same) | (F.min("id").over(same) < F.max("id").over(same))
+    shared = anchors.withColumn("shared", asked).where("shared").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     # Both joins read the texts dealt out by id, which Spark shuffles once and reuses.
     windows = (
         texts.join(shared, "id", "left")
-        .select("id", "text", "anchors")
-        .mapInArrow(_window_rows(window), "name long, check long, id long, start long, known boolean")
+        .select("id", "text", "row", "anchors")
+        .mapInArrow(_window_rows(window), "name long, check int, apart int, id long, start int")
     )
-    earlier = F.min("id").over(Window.partitionBy("name", "check", "known")) < F.col("id")
+    first = F.min("id").over(Window.partitionBy("name", "check", "apart"))
     repeated = (
-        windows.withColumn("earlier", earlier).where("known or earlier").groupBy("id").agg(F.collect_list("start").alias("starts"))
+        windows.withColumn("first", first).where("apart > 0 or first < id").groupBy("id").agg(F.collect_list("start").alias("starts"))
     )
+    result = T.StructType([
+        T.StructField("id", T.LongType()), texts.schema["row"], T.StructField("n_words", T.LongType()),
+        T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType()),
+    ])
     return (
         texts.join(repeated, "id", "left")
-        .select("id", "text", "starts")
-        .mapInArrow(_keep_words(window), "id long, n_words long, n_removed long, kept_text string")
+        .select("id", "text", "row", "starts")
+        .mapInArrow(_keep_words(window, keep_untouched), result)
         .withColumnRenamed("id", id_col)
     )
 
