@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Two rounds give symbols of up to four tokens and more for runs. Longer ones fit into fewer of the windows
-#: around them, so that neighbouring windows would share fewer anchors.
-ROUNDS = 2
+#: Three rounds give symbols of up to eight tokens. With fewer, unrelated windows share anchors; longer symbols fit
+#: into fewer of the windows around them, so that neighbouring windows share theirs less often.
+ROUNDS = 3
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _NONE = np.uint64(2**64 - 1)
 #: Tokens worked on at once, so that the arrays stay in the processor's cache.
@@ -94,13 +94,11 @@ def window_anchors(names: np.ndarray, window: int) -> np.ndarray:
     return np.concatenate([_anchors(names[i : i + PIECE + window - 1], window) for i in range(0, count, PIECE)])
 
 
-def window_names(names: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit names of every run of ``window`` tokens; together they verify equality."""
+def window_names(names: np.ndarray, window: int) -> np.ndarray:
+    """A 64-bit name for every run of ``window`` tokens; with the run's anchor it stands for the run's content."""
     count = max(0, len(names) - window + 1)
-    one, two = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
+    name = np.zeros(count, np.uint64)
     for i in range(window):
-        part = names[i : i + count]
-        one = one * _ODD[0] + part
-        two = (two ^ part) * _ODD[1]
-        two ^= two >> np.uint64(32)
-    return mix(one), mix(two)
+        name = (name ^ names[i : i + count]) * _ODD[1]
+        name ^= name >> np.uint64(32)
+    return mix(name)

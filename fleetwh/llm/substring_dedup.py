@@ -61,8 +61,10 @@ def _first_and_last(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return ids[order][begins][group], ids[order][ends][group]
 
 
-def _columns(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+def _columns(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns)
+    )
 
 
 def _anchor_rows(window: int) -> Callable:
@@ -88,10 +90,12 @@ def _anchor_rows(window: int) -> Callable:
 
 
 def _window_rows(window: int) -> Callable:
-    """``name, check, apart, id, start``: the windows around shared anchors.
+    """``anchor, apart, id, start, names``: the windows around shared anchors, neighbours with one anchor in a row.
 
-    As with anchors, only a batch's first document with a window asks for an
-    earlier one; the others are known to repeat it, and ``apart`` is not 0.
+    Equal windows have equal anchors, so they meet under their anchor and are
+    told apart by name there. As before, only a batch's first document with a window
+    asks for an earlier one; the others are known to repeat it, need no name
+    and travel by their id (``apart`` is not 0).
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,13 +110,18 @@ def _window_rows(window: int) -> Callable:
             for i in range(len(has)):
                 own = slice(ends[i], ends[i + 1])
                 wanted[own] = np.isin(anchors[own], lists[i].values.to_numpy())
-            at, doc = b.at[wanted], b.doc[wanted]
-            name, check = (n[at].view(np.int64) for n in window_names(b.names, window))
-            ids, start = b.ids[doc], at - b.starts[doc]
+            at, doc, anchors = b.at[wanted], b.doc[wanted], anchors[wanted]
+            name, ids = window_names(b.names, window)[at].view(np.int64), b.ids[doc]
             first, _ = _first_and_last(name, ids)
+            known = ids != first
+            anchors, name = np.where(known, 0, anchors), np.where(known, 0, name)
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(at) != 1) | (np.diff(doc) != 0) | (anchors[1:] != anchors[:-1]) | (known[1:] != known[:-1])
+            row = np.flatnonzero(new)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(row, len(at)).astype(np.int32)), pa.array(name))
             yield _columns(
-                name=name, check=check.astype(np.int32), apart=np.where(ids == first, 0, ids & 0x7FFFFFFF | 1).astype(np.int32),
-                id=ids, start=start.astype(np.int32),
+                anchor=anchors[row], apart=np.where(known, ids | 1, 0)[row], id=ids[row],
+                start=(at - b.starts[doc])[row].astype(np.int32), names=lists,
             )
 
     return rows
@@ -169,11 +178,16 @@ def remove_repeated_passages(
     windows = (
         texts.join(shared, "id", "left")
         .select("id", "text", "row", "anchors")
-        .mapInArrow(_window_rows(window), "name long, check int, apart int, id long, start int")
+        .mapInArrow(_window_rows(window), "anchor long, apart long, id long, start int, names array<long>")
+        .repartition("anchor", "apart")
+        .select("anchor", "apart", "id", "start", F.posexplode("names").alias("nth", "name"))
     )
-    first = F.min("id").over(Window.partitionBy("name", "check", "apart"))
+    first = F.min("id").over(Window.partitionBy("anchor", "apart", "name"))
     repeated = (
-        windows.withColumn("first", first).where("apart > 0 or first < id").groupBy("id").agg(F.collect_list("start").alias("starts"))
+        windows.withColumn("first", first)
+        .where("apart != 0 or first < id")
+        .groupBy("id")
+        .agg(F.collect_list(F.col("start") + F.col("nth")).alias("starts"))
     )
     result = T.StructType([
         T.StructField("id", T.LongType()), texts.schema["row"], T.StructField("n_words", T.LongType()),
