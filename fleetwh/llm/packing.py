@@ -9,9 +9,12 @@ their rank within their length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,38 +34,69 @@ from fleetwh.operators.numbering import number_rows
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 0
-#: Characters of text looked at together, and distinct words a task remembers.
-CHARACTERS_AT_ONCE, WORDS_KEPT = 1_000_000, 300_000
+#: Characters of text looked at together, and distinct parts a task remembers.
+CHARACTERS_AT_ONCE, PARTS_KEPT = 1_000_000, 300_000
 FIT_STEPS = 300
-SPACES = re.compile(r"[ \t\n\r]+")
+#: How lower-case text falls into the vocabulary's parts; the second does the same for ASCII, faster.
+PARTS = regex.compile(r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+ASCII_PARTS = re.compile(r"[a-z]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^\t-\r a-z0-9]+")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+@lru_cache(maxsize=1)
+def _own_rules() -> frozenset[str]:
+    """Characters left to the tokenizer itself: those that only the newest Unicode tables call letters or digits,
+    and the capital sigma, which Python lower-cases by its place in the word."""
+    unassigned = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    return frozenset(regex.findall(r"[\p{L}\p{N}]", unassigned) + ["\u03a3"])
 
 
-def _token_bytes(texts: Iterable[str], tokenizer: Tokenizer) -> Iterator[bytes]:
-    """The ids of each text as packed little-endian 32-bit numbers.
+class PartEncoder:
+    """Token ids of texts, for a BPE file whose tokens don't cross white space or kinds of characters.
 
-    The vocabulary knows no tokens across white space, so each distinct word is encoded once.
+    Such parts (runs of letters, digits, other signs) repeat, so each distinct one is encoded once.
     """
-    known: dict[str, bytes] = {}
-    held: list[list[str]] = []
-    size = 0
-    for text in chain(texts, [None]):
-        if text is not None:
-            held.append(SPACES.split(text))
-            size += len(text)
-        if text is None or size >= CHARACTERS_AT_ONCE:
-            new = list(set(chain.from_iterable(held)).difference(known))
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            for words in held:
-                yield b"".join(map(known.__getitem__, words))
-            held, size = [], 0
-            if len(known) > WORDS_KEPT:
-                known = {}
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        self._whole = Tokenizer.from_str(definition)
+        self._special = [t["content"] for t in spec["added_tokens"]]
+        # For parts, which are normalized and split already.
+        plain = {"normalizer": None, "added_tokens": []}
+        plain["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self._plain = Tokenizer.from_str(json.dumps(spec | plain))
+        self._known: dict[str, bytes] = {}
+
+    def _parts(self, text: str) -> list[str] | bytes:
+        """The parts of a text, or its ids where only the tokenizer itself can split it."""
+        plain = text.isascii()
+        if any(s in text for s in self._special) or not (plain or _own_rules().isdisjoint(text)):
+            return array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
+        return ASCII_PARTS.findall(text.lower()) if plain else PARTS.findall(unicodedata.normalize("NFC", text).lower())
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as packed little-endian 32-bit numbers."""
+        held: list[list[str] | bytes] = []
+        size = 0
+        for text in chain(texts, [None]):
+            if text is not None:
+                held.append(self._parts(text))
+                size += len(text)
+            if text is None or size >= CHARACTERS_AT_ONCE:
+                latest = set(chain.from_iterable(h for h in held if isinstance(h, list)))
+                new = list(latest.difference(self._known))
+                found = self._plain.encode_batch_fast(new, add_special_tokens=False)
+                self._known.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, found))
+                for parts in held:
+                    yield b"".join(map(self._known.__getitem__, parts)) if isinstance(parts, list) else parts
+                if len(self._known) > PARTS_KEPT:  # the latest parts hold the frequent ones
+                    self._known = {p: self._known[p] for p in latest}
+                held, size = [], 0
+
+
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> PartEncoder:
+    """One encoder per Python worker, not per task."""
+    return PartEncoder(definition)
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -73,12 +108,12 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, id_col: str =
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        tokenizer = _tokenizer(definition)
+        encoder = _encoder(definition)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows = []
             texts = (t.as_py() or "" for t in batch.column("text"))
-            for i, data in enumerate(_token_bytes(texts, tokenizer)):
+            for i, data in enumerate(encoder.encode(texts)):
                 data += end
                 rows += [
                     (i, at // 4, min(len(data) - at, 4 * capacity) // 4, zlib.crc32(data[at : at + 4 * capacity]))
