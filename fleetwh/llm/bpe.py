@@ -27,11 +27,13 @@ from fleetwh.llm.tables import id_and_text, read_table
 VOCABULARY = "byte_bpe_50k.json"
 #: How texts fall into words; white space is Unicode's.
 WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Characters of text split into words at a time, and distinct words a task remembers.
 CHARACTERS_AT_ONCE, WORDS_KEPT = 1_000_000, 300_000
+#: Bytes from which a word is merged with a heap.
+LONG_WORD = 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -54,10 +56,14 @@ class ByteBpe:
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         # rank of a merge and what it gives, by the pair of ids
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.byte_ids = [self.ids[bytes([b])] for b in range(256)]
         self.texts = dict(zip(self.ids.values(), self.ids)) | {i: t.encode() for t, i in self.special.items()}
-        self.longest: dict[bytes, int] = {}
+        # Lengths to try where a word goes on with these three bytes, longest first.
+        lengths: dict[bytes, set[int]] = {}
         for token in self.ids:
-            self.longest[token[:2]] = max(self.longest.get(token[:2], 1), len(token))
+            if len(token) > 2:
+                lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self.lengths = {start: sorted(n, reverse=True) for start, n in lengths.items()}
         self._special_pattern = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self._pairs = np.empty(0, np.int64)  # neighbours checked so far, sorted, and whether they stay as they are
         self._stay = np.empty(0, bool)
@@ -67,30 +73,48 @@ class ByteBpe:
         """The longest vocabulary entry at each place, from left to right."""
         found, at = [], 0
         while at < len(word):
-            size = self.longest.get(word[at : at + 2], 1)
-            while (token := self.ids.get(word[at : at + size])) is None or at + size > len(word):
-                size = min(size, len(word) - at + 1) - 1
-            found.append(token)
-            at += size
+            for size in self.lengths.get(word[at : at + 3], (2, 1)):
+                part = word[at : at + size]
+                if part in self.ids:
+                    break
+            found.append(self.ids[part])
+            at += len(part)
         return found
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: always merge the pair of lowest rank, the leftmost first."""
-        tokens: list[int | None] = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        todo = [(m[0], i, p) for i, p in enumerate(zip(tokens, tokens[1:])) if (m := self.merges.get(p))]
+        tokens = [self.byte_ids[b] for b in word]
+        if len(word) > LONG_WORD:
+            return self._merge_long(tokens)
+        merges, none = self.merges, (len(self.merges), None)
+        ranks = [merges.get(pair, none) for pair in zip(tokens, tokens[1:])]
+        while ranks and (best := min(ranks)) is not none:
+            i = ranks.index(best)
+            tokens[i : i + 2] = [best[1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = merges.get((tokens[i - 1], best[1]), none)
+            if i < len(ranks):
+                ranks[i] = merges.get((best[1], tokens[i + 1]), none)
+        return tokens
+
+    def _merge_long(self, tokens: list[int | None]) -> list[int]:
+        """``merge`` with a heap, whose time grows little faster than the word."""
+        size = len(tokens)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        todo = [(self.merges[p][0], i, p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in self.merges]
         heapq.heapify(todo)
         while todo:
             _, i, pair = heapq.heappop(todo)
             j = after[i]
-            if j >= len(word) or (tokens[i], tokens[j]) != pair:
+            if j >= size or (tokens[i], tokens[j]) != pair:
                 continue
             tokens[i], tokens[j] = self.merges[pair][1], None
             after[i] = after[j]
-            if after[i] < len(word):
+            if after[i] < size:
                 before[after[i]] = i
             for left in (before[i], i):
-                if left >= 0 and after[left] < len(word):
+                if left >= 0 and after[left] < size:
                     near = tokens[left], tokens[after[left]]
                     if near in self.merges:
                         heapq.heappush(todo, (self.merges[near][0], left, near))
@@ -142,12 +166,13 @@ class ByteBpe:
                 held.append(self._parts(text))
                 size += len(text)
             if text is None or size >= CHARACTERS_AT_ONCE:
-                self._learn(set(chain.from_iterable(held)))
+                latest = set(chain.from_iterable(held))
+                self._learn(latest)
                 for parts in held:
                     yield np.frombuffer(b"".join(map(self._words.__getitem__, parts)), "<i4")
+                if len(self._words) > WORDS_KEPT:  # the latest words hold the frequent ones
+                    self._words = {w: self._words[w] for w in latest.union(self.special)}
                 held, size = [], 0
-                if len(self._words) > WORDS_KEPT:
-                    self._words = {t: self._words[t] for t in self.special}
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids; bytes that are no UTF-8 become U+FFFD."""
