@@ -28,7 +28,7 @@ def clean_card(card: Column | str) -> Column:
 
 def strip_trailing_cr(line: Column | str) -> Column:
     """A file line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def _col(c: Column | str) -> Column:

@@ -159,13 +159,19 @@ def interval_lookup(
     its intervals overlap. Each point then meets at most one segment in an equi
     join on (key, hour), so no top-1 step follows the join.
     """
-    segments = winning_segments(intervals, interval_key, start, end, tie_break)
-    hours = segments.select(
+    # Hours outside a key's points are not listed, so an interval with a mistyped, far-off end stays small.
+    spans = points.groupBy(F.col(point_key).alias(interval_key)).agg(
+        F.min(point_time).alias("_from"), F.max(point_time).alias("_to")
+    )
+    segments = winning_segments(intervals, interval_key, start, end, tie_break).join(spans, interval_key)
+    hours = segments.where((F.col("_seg_start") <= F.col("_to")) & (F.col("_from") <= F.col(end))).select(
         F.col(interval_key).alias("_ik"),
         F.col("_seg_start").alias("_s"),
         F.col(end).alias("_e"),
         F.struct(*payload).alias(name),
-        F.explode(F.sequence(hour_index(F.col("_seg_start")), hour_index(F.col(end)))).alias("_hr"),
+        F.explode(F.sequence(
+            hour_index(F.greatest("_seg_start", "_from")), hour_index(F.least(F.col(end), F.col("_to")))
+        )).alias("_hr"),
     )
     keyed = points.withColumn("_hr", hour_index(F.col(point_time)))
     cond = (

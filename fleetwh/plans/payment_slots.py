@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwh.functions.time import half_hour_slot, payment_file_name, wall_time
+from fleetwh.functions.time import half_hour_slot, parse_timestamp_ntz, payment_file_name, wall_time
 from fleetwh.plans.facts import INCREMENTAL_CUT, fact_payments_load
 from fleetwh.sources.payments import FILE_KEY, parse_payment_lines
 from fleetwh.sources.tables import read_source
@@ -47,7 +47,7 @@ def payment_slot_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments whose guessed slot differs from the slot in their file's name."""
     fact = fact_payments_load(spark, source_dir)
     stamp = F.regexp_extract("source_file", r"payment_([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2})\.csv$", 1)
-    file_slot = F.when(stamp != "", F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd_HH-mm")))
+    file_slot = F.when(stamp != "", parse_timestamp_ntz(stamp, "yyyy-MM-dd_HH-mm"))
     return (
         fact.select(
             "transaction_id", "source_file", "transaction_dt",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwh.functions.time import hour_index, seconds_between, wall_time
 from fleetwh.operators.keys import encode_keys
 from fleetwh.operators.ordered import next_in_key
-from fleetwh.operators.temporal import asof_join
+from fleetwh.operators.temporal import asof_join, winning_segments
 from fleetwh.plans.dimensions import dim_cars_load, dim_clients_load, dim_drivers_load
 from fleetwh.plans.facts import fact_payments_load, fact_rides_load, rides_and_shifts
 from fleetwh.plans.reports import rep_drivers_overtime, rep_drivers_payments, rep_drivers_violations
@@ -169,8 +169,14 @@ def car_days(facts: DataFrame, shifts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("facts_cnt"),
         F.sum(seconds_between("ride_arrival_dt", "ride_end_dt")).alias("busy_seconds"),
     )
-    # Each shift is cut at midnights; its days are listed once each.
-    days = shifts.where(F.col("work_end_dt") >= F.col("work_start_dt")).select(
+    # Overlapping shifts cover their common time once; what is left is cut at midnights.
+    own = winning_segments(shifts, "car_plate_num", "work_start_dt", "work_end_dt", ["waybill_num"]).withColumn(
+        "work_start_dt",
+        # A segment that another shift cut off starts one microsecond after that shift's end.
+        F.when(F.col("_seg_start") > F.col("work_start_dt"), F.timestamp_add("MICROSECOND", F.lit(-1), F.col("_seg_start")))
+        .otherwise(F.col("work_start_dt")),
+    )
+    days = own.select(
         "car_plate_num", "work_start_dt", "work_end_dt",
         F.explode(F.sequence(F.to_date("work_start_dt"), F.to_date("work_end_dt"))).alias("day"),
     )
@@ -206,7 +212,7 @@ def car_daily_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_switches(clients: DataFrame) -> DataFrame:
     """Per phone: versions, distinct cards, and how often the card changes from one
-    order to the next (NULL, a cash order, counts as a card of its own)."""
+    order to the next. NULL, a cash order, is no card, but a change from or to it is a switch."""
     nxt = next_in_key(
         clients, ["phone_num"], [F.col("start_dt"), F.col("card_num").asc_nulls_first()],
         hour_index(F.col("start_dt")), {"_next_card": "card_num", "_next_start": "start_dt"},

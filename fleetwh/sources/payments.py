@@ -18,8 +18,8 @@ from fleetwh.functions.time import parse_timestamp_ntz
 
 PAYMENT_TIME_FORMAT = "dd.MM.yyyy HH:mm:ss"
 PAYMENT_HEADER = "transaction_dt\tcard_num\ttransaction_amt"
-_TIME_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_AMOUNT_SHAPE = r"^[0-9]+(\.[0-9]{0,2})?$"
+_TIME_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_AMOUNT_SHAPE = r"^[0-9]+(\.[0-9]{0,2})?\z"
 
 FILE_KEY = ["folder", "file_name"]
 PAYMENT_COLUMNS = ["transaction_dt", "card_num", "transaction_amt", "source_file"]

@@ -3,9 +3,13 @@
 A micro-batch may run twice: after a failure Structured Streaming replays the
 epoch that was not recorded in its checkpoint. Each batch therefore writes its
 output under ``<root>/<table>/epoch=N/attempt=<id>`` and then appends one
-commit row ``(epoch, attempt)`` to ``<root>/_commits``. Readers see only
-committed attempts, so a replayed epoch neither duplicates rows nor needs
-anything deleted: a half-written attempt is simply never committed.
+commit row to ``<root>/_commits``. Readers see only committed attempts, so a
+replayed batch neither duplicates rows nor needs anything deleted: a
+half-written attempt is simply never committed.
+
+Spark numbers micro-batches per checkpoint, starting at 0 with each new one.
+The tables count their own epochs, and a commit row also names the source and
+its batch: only a batch that the same source committed before is skipped.
 """
 
 from __future__ import annotations
@@ -17,7 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+_ATTEMPT = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+_COMMITS = T.StructType([
+    *_ATTEMPT.fields, T.StructField("source", T.StringType()), T.StructField("batch", T.LongType()),
+])
 
 
 class EpochTables:
@@ -30,7 +37,9 @@ class EpochTables:
     def _read_path(self, path: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def commits(self) -> DataFrame:
@@ -39,12 +48,15 @@ class EpochTables:
     def last_committed(self) -> int | None:
         return self.commits().agg(F.max("epoch")).first()[0]
 
-    def is_committed(self, epoch: int) -> bool:
-        return self.commits().where(F.col("epoch") == epoch).limit(1).count() > 0
+    def next_epoch(self, source: str, batch: int) -> int | None:
+        """The epoch to write ``source``'s micro-batch ``batch`` as; None when it was committed before."""
+        own = (F.col("source") == source) & (F.col("batch") == batch)
+        last, done = self.commits().agg(F.max("epoch"), F.count(F.when(own, 1))).first()
+        return None if done else 0 if last is None else last + 1
 
     def read(self, name: str, schema: T.StructType, before: int | None = None, only_epoch: int | None = None) -> DataFrame:
         """Committed rows of ``name`` (optionally of epochs before ``before`` or of one epoch)."""
-        full = T.StructType([*schema.fields, *_COMMITS.fields])
+        full = T.StructType([*schema.fields, *_ATTEMPT.fields])
         rows = self._read_path(f"{self.root}/{name}", full)
         commits = self.commits()
         if before is not None:
@@ -55,7 +67,7 @@ class EpochTables:
 
     def latest(self, name: str, schema: T.StructType, before: int) -> DataFrame:
         """The snapshot written by the latest committed epoch before ``before`` that wrote ``name``."""
-        full = T.StructType([*schema.fields, *_COMMITS.fields])
+        full = T.StructType([*schema.fields, *_ATTEMPT.fields])
         rows = self._read_path(f"{self.root}/{name}", full).join(
             self.commits().where(F.col("epoch") < before), ["epoch", "attempt"], "left_semi"
         )
@@ -64,16 +76,18 @@ class EpochTables:
             return self.spark.createDataFrame([], schema)
         return rows.where(F.col("epoch") == last).select(*schema.fieldNames())
 
-    def begin(self, epoch: int) -> "EpochAttempt":
-        return EpochAttempt(self, epoch)
+    def begin(self, epoch: int, source: str, batch: int) -> "EpochAttempt":
+        return EpochAttempt(self, epoch, source, batch)
 
 
 class EpochAttempt:
     """One attempt at writing an epoch's outputs; visible only after ``commit``."""
 
-    def __init__(self, tables: EpochTables, epoch: int):
+    def __init__(self, tables: EpochTables, epoch: int, source: str, batch: int):
         self.tables = tables
         self.epoch = epoch
+        self.source = source
+        self.batch = batch
         self.attempt = uuid.uuid4().hex
 
     def _path(self, name: str) -> str:
@@ -87,5 +101,5 @@ class EpochAttempt:
         return self.tables.spark.read.schema(schema).parquet(self._path(name))
 
     def commit(self) -> None:
-        row = self.tables.spark.createDataFrame([(self.epoch, self.attempt)], _COMMITS)
+        row = self.tables.spark.createDataFrame([(self.epoch, self.attempt, self.source, self.batch)], _COMMITS)
         row.coalesce(1).write.mode("append").parquet(f"{self.tables.root}/_commits")

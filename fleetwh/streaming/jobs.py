@@ -26,7 +26,7 @@ from fleetwh.plans.facts import (
     fold_ride_events, ride_event_sequences_of,
 )
 from fleetwh.plans.reports import add_offence_counts, count_earlier_offences, speeding_rides
-from fleetwh.sources.payments import FILE_KEY, parse_payment_lines
+from fleetwh.sources.payments import FILE_KEY, first_copy_lines, parse_payment_lines
 from fleetwh.sources.tables import SOURCE_SCHEMAS
 from fleetwh.sources.waybills import parse_waybill_files
 from fleetwh.streaming.epochs import EpochTables
@@ -51,7 +51,7 @@ PAYMENT_FACT_SCHEMA = _schema(
 PAYMENT_QUARANTINE_SCHEMA = _schema(
     ("folder", _S), ("file_name", _S), ("line_no", T.IntegerType()), ("line", _S), ("reason", _S)
 )
-PAYMENT_FILE_SCHEMA = _schema(("folder", _S), ("file_name", _S))
+PAYMENT_LINE_SCHEMA = _schema(("folder", _S), ("file_name", _S), ("landed_at", _TS), ("line_no", T.IntegerType()))
 SLOT_TOTALS_SCHEMA = _schema(("slot_dt", _TS), ("payments_cnt", _L), ("amount_sum", T.DecimalType(22, 2)))
 RIDE_FACT_SCHEMA = _schema(
     ("ride_id", _L), ("point_from_txt", _S), ("point_to_txt", _S), ("distance_val", T.DecimalType(9, 2)),
@@ -104,13 +104,14 @@ def start_waybill_ingest(source: DataFrame, root: str, checkpoint: str, availabl
     """Load each waybill file name once; names seen in earlier batches (loaded or
     quarantined) are skipped, and within a batch the earliest copy wins."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         tables = EpochTables(batch.sparkSession, root)
-        if tables.is_committed(epoch):
+        epoch = tables.next_epoch(checkpoint, number)
+        if epoch is None:
             return
         seen = tables.read("waybill_files_seen", FILE_NAME_SCHEMA, before=epoch)
         parsed = parse_waybill_files(batch.join(seen, "file_name", "left_anti"))
-        attempt = tables.begin(epoch)
+        attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("fact_waybills", parsed.fact())
         attempt.write("waybill_quarantine", parsed.quarantine)
         attempt.write("waybill_files_seen", batch.select("file_name").distinct())
@@ -142,29 +143,35 @@ def _merge_slot_totals(previous: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def start_payment_ingest(source: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Load each payment file (folder, file_name) once, from its earliest copy.
+    """Load each payment file (folder, file_name) once, from the copy seen first.
 
+    A file's lines may arrive over several batches: only later copies and lines
+    met before are skipped.
     Transaction ids of a batch continue after every earlier batch; running
     per-slot totals are kept as one snapshot per batch.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         tables = EpochTables(batch.sparkSession, root)
-        if tables.is_committed(epoch):
+        epoch = tables.next_epoch(checkpoint, number)
+        if epoch is None:
             return
-        seen = tables.read("payment_files_seen", PAYMENT_FILE_SCHEMA, before=epoch)
-        parsed = parse_payment_lines(batch.join(seen, FILE_KEY, "left_anti"))
+        seen = tables.read("payment_lines_seen", PAYMENT_LINE_SCHEMA, before=epoch)
+        copies = seen.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("_first"))
+        own_copy = batch.join(copies, FILE_KEY, "left").where("_first is null or _first = landed_at").drop("_first")
+        lines = first_copy_lines(own_copy).join(seen, [*FILE_KEY, "landed_at", "line_no"], "left_anti")
+        parsed = parse_payment_lines(lines, dedupe=False)
         last_id = tables.latest("last_id", LAST_ID_SCHEMA, before=epoch).agg(F.max("max_id")).first()[0] or 0
         order = [F.col(c).asc_nulls_first() for c in PAYMENT_ORDER]
         fact = number_rows(parsed.payments, order, "transaction_id", last_id).select(*FACT_PAYMENTS_COLUMNS)
         new_last = fact.agg(F.coalesce(F.max("transaction_id"), F.lit(last_id)).alias("max_id"))
         totals = _merge_slot_totals(tables.latest("slot_totals", SLOT_TOTALS_SCHEMA, before=epoch), fact)
-        attempt = tables.begin(epoch)
+        attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("fact_payments", fact)
         attempt.write("payment_quarantine", parsed.quarantine)
         attempt.write("slot_totals", totals)
         attempt.write("last_id", new_last)
-        attempt.write("payment_files_seen", batch.select(*FILE_KEY).distinct())
+        attempt.write("payment_lines_seen", lines.select(*PAYMENT_LINE_SCHEMA.fieldNames()))
         attempt.commit()
 
     return _start(source, handle, checkpoint, available_now)
@@ -212,9 +219,10 @@ def start_ride_event_fold(
     still pending once the log is known to be complete.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         tables = EpochTables(batch.sparkSession, root)
-        if tables.is_committed(epoch):
+        epoch = tables.next_epoch(checkpoint, number)
+        if epoch is None:
             return
         pending = tables.latest("pending_events", SOURCE_SCHEMAS["movement"], before=epoch)
         events = pending.unionByName(batch).dropDuplicates()
@@ -231,7 +239,7 @@ def start_ride_event_fold(
         final = events.join(final_rides.select("ride"), "ride", "left_semi")
         still = events.join(final_rides.select("ride"), "ride", "left_anti")
         facts = _fold_final(tables, epoch, final, rides, shifts, last_id)
-        attempt = tables.begin(epoch)
+        attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("fact_rides", facts)
         attempt.write("pending_events", still)
         new_last = attempt.written("fact_rides", RIDE_FACT_SCHEMA).agg(F.max("ride_id")).first()[0]
@@ -244,14 +252,17 @@ def start_ride_event_fold(
 def flush_ride_events(spark: SparkSession, root: str, rides: DataFrame, shifts: DataFrame) -> None:
     """Fold every pending ride once no further event can arrive."""
     tables = EpochTables(spark, root)
-    last = tables.last_committed()
-    epoch = (last or -1) + 1
+    # Every flush is a batch of its own, numbered by the epoch it becomes.
+    epoch = tables.next_epoch("flush", -1)
     pending = tables.latest("pending_events", SOURCE_SCHEMAS["movement"], before=epoch)
     previous = tables.latest("clock", CLOCK_SCHEMA, before=epoch).first()
-    facts = _fold_final(tables, epoch, pending.dropDuplicates(), rides, shifts, (previous["max_id"] if previous else None) or 0)
-    attempt = tables.begin(epoch)
+    high, last_id = previous or (None, None)
+    facts = _fold_final(tables, epoch, pending.dropDuplicates(), rides, shifts, last_id or 0)
+    attempt = tables.begin(epoch, "flush", epoch)
     attempt.write("fact_rides", facts)
     attempt.write("pending_events", pending.where(F.lit(False)))
+    new_last = attempt.written("fact_rides", RIDE_FACT_SCHEMA).agg(F.max("ride_id")).first()[0]
+    attempt.write("clock", spark.createDataFrame([(high, max(last_id or 0, new_last or 0))], CLOCK_SCHEMA))
     attempt.commit()
 
 
@@ -265,13 +276,14 @@ def start_violation_report(source: DataFrame, root: str, checkpoint: str, availa
     """Append speeding rides of each batch of ride facts (streamed in ride id
     order), continuing each driver's count of earlier offences."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         tables = EpochTables(batch.sparkSession, root)
-        if tables.is_committed(epoch):
+        epoch = tables.next_epoch(checkpoint, number)
+        if epoch is None:
             return
         prior = tables.latest("offence_counts", OFFENCE_SCHEMA, before=epoch)
         rows = count_earlier_offences(speeding_rides(batch), prior)
-        attempt = tables.begin(epoch)
+        attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("rep_drivers_violations", rows)
         written = attempt.written("rep_drivers_violations", VIOLATION_SCHEMA)
         attempt.write("offence_counts", add_offence_counts(prior, written))
@@ -293,9 +305,10 @@ def start_client_versions(source: DataFrame, root: str, checkpoint: str, availab
     seen so far is one snapshot per batch, re-closed when its phone orders again.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         tables = EpochTables(batch.sparkSession, root)
-        if tables.is_committed(epoch):
+        epoch = tables.next_epoch(checkpoint, number)
+        if epoch is None:
             return
         new = client_versions(batch)
         phones = new.select("phone_num").distinct()
@@ -305,7 +318,7 @@ def start_client_versions(source: DataFrame, root: str, checkpoint: str, availab
         versions = touched.unionByName(new)
         closed = flag_closed(close_versions(versions, "phone_num", version_order(CLIENT_TIES), bucketed=True))
         closed = closed.select(*DIM_CLIENTS_COLUMNS)
-        attempt = tables.begin(epoch)
+        attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("closed_versions", closed.where(F.col("deleted_flag") == "Y"))
         attempt.write("open_versions", untouched.select(*DIM_CLIENTS_COLUMNS).unionByName(closed.where(F.col("deleted_flag") == "N")))
         attempt.commit()

@@ -83,3 +83,10 @@ def test_landing_folder_round_trip(spark, scratch):
     assert parse_payment_lines(lines).payments.count() == 2
     assert read_payment_folder(spark, scratch).payments.count() == 2
     assert read_waybill_folder(spark, scratch).fact().count() == 1
+
+
+def test_only_one_trailing_carriage_return_is_removed(spark):
+    from fleetwh.functions.keys import strip_trailing_cr
+
+    lines = spark.createDataFrame([("a\r",), ("a\r\r",), ("\r\r",)], "line string")
+    assert [r[0] for r in lines.select(strip_trailing_cr("line")).collect()] == ["a", "a\r", "\r"]

@@ -28,12 +28,28 @@ def test_waybill_files_stream_once_and_survive_restart(spark, scratch):
         jobs.start_waybill_ingest(jobs.landed_file_stream(spark, landing, "*.xml", 1), out, cp).awaitTermination()
     os.makedirs(os.path.join(landing, "later"))
     _land(os.path.join(landing, "later"), "wb000000000001.xml", WAYBILL.replace("A001AA63", "X"), now + 2)
+    _land(os.path.join(landing, "later"), "wb000000000003.xml", WAYBILL.replace("A001AA63", "B002BB63"), now + 3)
     jobs.start_waybill_ingest(jobs.landed_file_stream(spark, landing + "/later", "*.xml", 1), out, cp + "2").awaitTermination()
+    # The later copy is skipped, the new file beside it loads although its checkpoint counts from 0 again.
     fact = jobs.waybill_stream_fact(spark, out).collect()
-    assert [(r.waybill_num, r.car_plate_num) for r in fact] == [("wb000000000001", "A001AA63")]
+    assert sorted((r.waybill_num, r.car_plate_num) for r in fact) == [("wb000000000001", "A001AA63"), ("wb000000000003", "B002BB63")]
     assert [r.reason for r in jobs.waybill_stream_quarantine(spark, out).collect()] == ["malformed"]
 
 
+def test_payment_file_split_over_batches_loads_in_full(spark, scratch):
+    schema = "file_name string, folder string, line_no int, line string, landed_at timestamp_ntz"
+    t, name = dt.datetime(2024, 1, 15, 10, 33), "payment_2024-01-15_10-30.csv"
+    # Made-up lines: a header, two payments, one of them repeated in the next slice, and a later copy of the file.
+    line = lambda n, card, at=t: (name, "acq", n, f"15.01.2024 10:29:00\t{card}\t5.00", at)
+    slices = [[(name, "acq", 1, "h", t), line(2, "42")], [line(2, "42"), line(3, "43")], [line(2, "99", t + dt.timedelta(hours=1))]]
+    out, landing = os.path.join(scratch, "out"), os.path.join(scratch, "landing")
+    for i, rows in enumerate(slices):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        src = spark.readStream.schema(schema).parquet(landing)
+        jobs.start_payment_ingest(src, out, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert sorted(r.card_num for r in jobs.payment_stream_fact(spark, out).collect()) == ["42", "43"]
+
+
 def test_payment_stream_ids_grow_by_batch(spark, scratch):
     landing, out, cp = (os.path.join(scratch, p) for p in ("landing", "out", "checkpoint"))
     schema = "file_name string, folder string, line_no int, line string, landed_at timestamp_ntz"
@@ -66,13 +82,14 @@ def test_a_replayed_epoch_is_read_once(spark, scratch):
 
     schema = T.StructType([T.StructField("n", T.LongType())])
     tables = EpochTables(spark, os.path.join(scratch, "epochs"))
-    crashed = tables.begin(0)
+    crashed = tables.begin(0, "s", 0)
     crashed.write("numbers", spark.createDataFrame([(1,), (2,)], schema))  # never committed
-    assert not tables.is_committed(0)
-    replay = tables.begin(0)
+    assert tables.next_epoch("s", 0) == 0
+    replay = tables.begin(0, "s", 0)
     replay.write("numbers", spark.createDataFrame([(1,), (2,)], schema))
     replay.commit()
-    later = tables.begin(1)
+    assert tables.next_epoch("s", 0) is None and tables.next_epoch("another", 0) == tables.next_epoch("s", 1) == 1
+    later = tables.begin(1, "s", 1)
     later.write("numbers", spark.createDataFrame([(3,)], schema))
     later.commit()
     assert sorted(r.n for r in tables.read("numbers", schema).collect()) == [1, 2, 3]
@@ -115,3 +132,25 @@ def test_ride_fold_holds_a_ride_until_its_late_event_arrives(spark, scratch):
                             (t + dt.timedelta(days=1), None, t + dt.timedelta(days=1, minutes=2))}
     jobs.flush_ride_events(spark, out, rides, shifts)
     assert jobs.ride_stream_fact(spark, out).count() == 2  # ride 3 is a lone READY: no fact
+
+
+def test_a_log_in_one_batch_is_flushed_and_later_events_still_load(spark, scratch):
+    from decimal import Decimal
+
+    out, landing = os.path.join(scratch, "out"), os.path.join(scratch, "landing")
+    move = "movement_id long, ride long, car_plate_num string, event string, dt timestamp_ntz"
+    order = "ride_id long, dt timestamp_ntz, client_phone string, card_num string, point_from string, point_to string, distance decimal(9,2), price decimal(12,2)"
+    shift = "waybill_num string, issue_dt timestamp_ntz, car_plate_num string, work_start_dt timestamp_ntz, work_end_dt timestamp_ntz, driver_pers_num string"
+    t = dt.datetime(2024, 1, 10, 8)
+    rides = spark.createDataFrame([(r, t, "+7", None, "a", "b", Decimal(5), Decimal(300)) for r in (1, 2)], order)
+    # A made-up shift whose end was mistyped.
+    shifts = spark.createDataFrame([("w", t, "A1", t - dt.timedelta(hours=1), dt.datetime(9999, 1, 1), "7")], shift)
+    for ride in (1, 2):
+        events = [(2 * ride, ride, "A1", "READY", t), (2 * ride + 1, ride, "A1", "CANCEL", t + dt.timedelta(minutes=ride))]
+        spark.createDataFrame(events, move).coalesce(1).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(move).parquet(landing)
+        jobs.start_ride_event_fold(source, rides, shifts, out, os.path.join(scratch, "checkpoint")).awaitTermination()
+        jobs.flush_ride_events(spark, out, rides, shifts)
+        facts = jobs.ride_stream_fact(spark, out).collect()
+        assert len(facts) == len({r.ride_id for r in facts}) == ride
+        assert {r.driver_pers_num for r in facts} == {"7"}
