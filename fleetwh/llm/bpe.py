@@ -2,7 +2,7 @@
 
 A word's tokens are first guessed by taking the longest vocabulary entry at
 each place. A sequence of tokens is what merging would give exactly when every
-two neighbours, taken alone, stay as they are; that is looked up for all
+two neighbours, taken alone, stay as they are; that is tested for all
 neighbours of all new words at once. Only words that fail are merged for real.
 """
 
@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -32,7 +33,9 @@ WORDS = regex.compile(
 )
 #: Characters of text split into words at a time, and distinct words a task remembers.
 CHARACTERS_AT_ONCE, WORDS_KEPT = 1_000_000, 300_000
-#: Bytes from which a word is merged with a heap.
+#: A character that no byte stands for.
+BETWEEN_WORDS = "\u0100"
+#: Longer words, in characters, are merged one by one.
 LONG_WORD = 64
 
 
@@ -58,48 +61,65 @@ class ByteBpe:
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
         self.byte_ids = [self.ids[bytes([b])] for b in range(256)]
         self.texts = dict(zip(self.ids.values(), self.ids)) | {i: t.encode() for t, i in self.special.items()}
-        # Lengths to try where a word goes on with these three bytes, longest first.
-        lengths: dict[bytes, set[int]] = {}
-        for token in self.ids:
-            if len(token) > 2:
-                lengths.setdefault(token[:3], {1, 2}).add(len(token))
-        self.lengths = {start: sorted(n, reverse=True) for start, n in lengths.items()}
+        # When each token is made and of what; single bytes are there from the start and made of themselves.
+        size = max(self.texts) + 1
+        self._made, self._left, self._right = np.full(size, -1), np.arange(size), np.arange(size)
+        for (left, right), (rank, token) in self.merges.items():
+            if self._made[token] >= 0 or rank <= max(self._made[left], self._made[right]):
+                raise ValueError(f"token {token} is made twice or before its parts")
+            self._made[token], self._left[token], self._right[token] = rank, left, right
+        pairs = np.array([a << 32 | b for a, b in self.merges], np.int64)
+        self._pair_ranks = np.argsort(pairs)  # merges are listed by rank
+        self._pairs = pairs[self._pair_ranks]
+        self._products = np.array([token for _, token in self.merges.values()], np.int64)
+        self._longest = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            self._longest.add_word(token.decode("latin-1"), i)
+        self._longest.make_automaton()
         self._special_pattern = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self._pairs = np.empty(0, np.int64)  # neighbours checked so far, sorted, and whether they stay as they are
-        self._stay = np.empty(0, bool)
         self._words: dict[str, bytes] = {}
 
-    def guess(self, word: bytes) -> list[int]:
-        """The longest vocabulary entry at each place, from left to right."""
-        found, at = [], 0
-        while at < len(word):
-            for size in self.lengths.get(word[at : at + 3], (2, 1)):
-                part = word[at : at + size]
-                if part in self.ids:
-                    break
-            found.append(self.ids[part])
-            at += len(part)
-        return found
+    def guess(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest vocabulary entry at each place, from left to right, and the number of the word it is in."""
+        raw = [w.encode().decode("latin-1") for w in words]
+        ends = np.cumsum([len(w) + 1 for w in raw]) - 1
+        found = self._longest.iter_long(BETWEEN_WORDS.join(raw))
+        at, tokens = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
+        return tokens, np.searchsorted(ends, at)
+
+    def merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The exact encoding of many words at once, each merging its best pair in every round.
+
+        Returns the tokens of all words and where each word starts among them.
+        """
+        tokens = np.array(self.byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        never = len(self.merges)
+        done_tokens, done_words = [], []
+        while len(tokens):
+            rank = np.full(len(tokens), never)
+            rank[:-1] = np.where(word[:-1] == word[1:], self._ranks(tokens[:-1], tokens[1:]), never)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            # The lowest rank of each word, then the leftmost place.
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(tokens)), starts)
+            merging = best >> 32 < never
+            going = np.repeat(merging, np.diff(starts, append=len(tokens)))
+            done_tokens.append(tokens[~going])
+            done_words.append(word[~going])
+            at = best[merging] & 0xFFFFFFFF
+            tokens[at] = self._products[best[merging] >> 32]
+            going[at + 1] = False
+            tokens, word = tokens[going], word[going]
+        tokens, word = np.concatenate([tokens, *done_tokens]), np.concatenate([word, *done_words])
+        order = np.argsort(word, kind="stable")
+        return tokens[order], np.searchsorted(word[order], np.arange(len(words) + 1))
 
     def merge(self, word: bytes) -> list[int]:
-        """The exact encoding: always merge the pair of lowest rank, the leftmost first."""
-        tokens = [self.byte_ids[b] for b in word]
-        if len(word) > LONG_WORD:
-            return self._merge_long(tokens)
-        merges, none = self.merges, (len(self.merges), None)
-        ranks = [merges.get(pair, none) for pair in zip(tokens, tokens[1:])]
-        while ranks and (best := min(ranks)) is not none:
-            i = ranks.index(best)
-            tokens[i : i + 2] = [best[1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = merges.get((tokens[i - 1], best[1]), none)
-            if i < len(ranks):
-                ranks[i] = merges.get((best[1], tokens[i + 1]), none)
-        return tokens
-
-    def _merge_long(self, tokens: list[int | None]) -> list[int]:
-        """``merge`` with a heap, whose time grows little faster than the word."""
+        """The exact encoding: always merge the pair of lowest rank, the leftmost first.
+
+        A heap holds the pairs, so the time grows little faster than the word.
+        """
+        tokens: list[int | None] = [self.byte_ids[b] for b in word]
         size = len(tokens)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         todo = [(self.merges[p][0], i, p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in self.merges]
@@ -120,31 +140,53 @@ class ByteBpe:
                         heapq.heappush(todo, (self.merges[near][0], left, near))
         return [t for t in tokens if t is not None]
 
-    def _neighbours_stay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For each pair of neighbouring tokens, whether merging leaves the two as they are."""
-        asked = left.astype(np.int64) << 32 | right
-        new = np.setdiff1d(asked, self._pairs)
-        stay = [self.merge(self.texts[p >> 32] + self.texts[p & 0xFFFFFFFF]) == [p >> 32, p & 0xFFFFFFFF] for p in new.tolist()]
-        pairs, stays = np.concatenate([self._pairs, new]), np.concatenate([self._stay, np.array(stay, bool)])
-        order = np.argsort(pairs)
-        self._pairs, self._stay = pairs[order], stays[order]
-        return self._stay[np.searchsorted(self._pairs, asked)]
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge; the number of merges where there is none."""
+        asked = left << 32 | right
+        at = np.searchsorted(self._pairs, asked).clip(max=len(self._pairs) - 1)
+        return np.where(self._pairs[at] == asked, self._pair_ranks[at], len(self._pairs))
+
+    def neighbours_stay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of neighbouring tokens, whether merging leaves the two as they are.
+
+        Both tokens are taken apart again in the reverse order of merging. The two
+        parts that meet at the border must never have a merge that comes
+        before each of them is merged with its other neighbour.
+        """
+        never = len(self.merges)
+        stay, open_pairs = np.ones(len(left), bool), np.arange(len(left))
+        left_until, right_until = np.full(len(left), never), np.full(len(left), never)
+        while len(open_pairs):
+            rank = self._ranks(left, right)
+            # Of equal merges the leftmost comes first.
+            joined = (rank < left_until) & (rank <= right_until) & (rank < never)
+            stay[open_pairs[joined]] = False
+            more = ~joined & (np.maximum(self._made[left], self._made[right]) >= 0)
+            open_pairs, left, right, left_until, right_until = (x[more] for x in (open_pairs, left, right, left_until, right_until))
+            split_left = self._made[left] > self._made[right]
+            left_until = np.where(split_left, self._made[left], left_until)
+            right_until = np.where(split_left, right_until, self._made[right])
+            left, right = np.where(split_left, self._right[left], left), np.where(split_left, right, self._left[right])
+        return stay
 
     def _learn(self, words: Iterable[str]) -> None:
         """Encode words not met before and remember their ids as packed 32-bit numbers."""
         new = [w for w in words if w not in self._words]
         if not new:
             return
-        guesses = [self.guess(w.encode()) for w in new]
-        flat = np.fromiter(chain.from_iterable(guesses), np.int64)
-        ends = np.cumsum([len(g) for g in guesses])
-        inside = np.ones(max(len(flat) - 1, 0), bool)
-        inside[ends[:-1] - 1] = False
-        at = np.flatnonzero(inside)
-        wrong = at[~self._neighbours_stay(flat[at], flat[at + 1])]
-        for k in np.unique(np.searchsorted(ends, wrong, side="right")).tolist():
-            guesses[k] = self.merge(new[k].encode())
-        self._words.update((w, np.array(g, "<i4").tobytes()) for w, g in zip(new, guesses))
+        tokens, word = self.guess(new)
+        inside = np.flatnonzero(word[:-1] == word[1:])
+        pairs, which = np.unique(tokens[inside] << 32 | tokens[inside + 1], return_inverse=True)
+        stay = self.neighbours_stay(pairs >> 32, pairs & 0xFFFFFFFF)[which]
+        self._remember(new, tokens, np.searchsorted(word, np.arange(len(new) + 1)))
+        wrong = [new[k] for k in np.unique(word[inside[~stay]]).tolist()]
+        short = [w for w in wrong if len(w) <= LONG_WORD]
+        self._remember(short, *self.merge_short([w.encode() for w in short]))
+        self._words.update((w, np.array(self.merge(w.encode()), "<i4").tobytes()) for w in wrong if len(w) > LONG_WORD)
+
+    def _remember(self, words: list[str], tokens: np.ndarray, starts: np.ndarray) -> None:
+        packed, places = tokens.astype("<i4").tobytes(), (4 * starts).tolist()
+        self._words.update((w, packed[a:b]) for w, a, b in zip(words, places, places[1:]))
 
     def _parts(self, text: str) -> list[str]:
         """Words and special tokens of a text, in order."""

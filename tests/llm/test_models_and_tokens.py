@@ -97,3 +97,16 @@ def test_captures_meet_the_lists_of_their_day(spark):
     assert {r.page_id: r.domain for r in found.collect()} == {
         1: None, 2: "bad.org", 3: "x.bad.org", 4: None, 5: None, 6: None, 7: None
     }
+
+
+def test_bulk_merging_and_the_neighbour_test_agree_with_merging_word_by_word():
+    tokenizer = bpe.ByteBpe(bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)))
+    words = [b"a", b"aaaaaaa", b" unbelievable", b"xqzzkjw", "Журнал".encode(), b"=====----", b"1000000"]
+    tokens, starts = tokenizer.merge_short(words)
+    merged = [tokenizer.merge(w) for w in words]
+    assert [tokens[a:b].tolist() for a, b in zip(starts, starts[1:])] == merged
+    some = [tokenizer.ids[p] for p in (b"a", b"aa", b"in", b"ing", b" the", b"th", b"e", b"er", b"==", b"=")]
+    left, right = np.repeat(some, len(some)), np.tile(some, len(some))
+    alone = [tokenizer.merge(tokenizer.texts[a] + tokenizer.texts[b]) == [a, b] for a, b in zip(left.tolist(), right.tolist())]
+    assert tokenizer.neighbours_stay(left, right).tolist() == alone
+    assert len(set(alone)) == 2
