@@ -158,8 +158,7 @@ def _is_open() -> Column:
 
 def store_dimension(store: TableStore, name: str, table: DataFrame) -> DataFrame:
     """Store a full build of a history as its closed and open parts."""
-    store.replace(f"{name}_closed", table.where(~_is_open()))
-    store.replace(f"{name}_open", table.where(_is_open()))
+    store.write(replace={f"{name}_closed": table.where(~_is_open()), f"{name}_open": table.where(_is_open())})
     return read_dimension(store, name)
 
 
@@ -174,8 +173,7 @@ def extend_stored_dimension(store: TableStore, name: str, source: DataFrame, ext
     watermark; versions closed by this run are appended to the closed part.
     """
     changed = extend(store.read(f"{name}_open"), source)
-    store.append(f"{name}_closed", changed.where(~_is_open()))
-    store.replace(f"{name}_open", changed.where(_is_open()))
+    store.write(append={f"{name}_closed": changed.where(~_is_open())}, replace={f"{name}_open": changed.where(_is_open())})
     return read_dimension(store, name)
 
 

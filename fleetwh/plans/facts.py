@@ -59,8 +59,8 @@ def load_new_waybills(store: TableStore, files: DataFrame) -> DataFrame:
         loaded = store.read("fact_waybills").select(F.concat("waybill_num", F.lit(".xml")).alias("file_name"))
         files = new_files(files, loaded, ["file_name"])
     batch = parse_waybill_files(files)
-    store.append("waybill_quarantine", batch.quarantine)
-    return store.append("fact_waybills", batch.fact())
+    store.write(append={"waybill_quarantine": batch.quarantine, "fact_waybills": batch.fact()})
+    return store.read("fact_waybills")
 
 
 def fact_waybills_incremental(spark: SparkSession, source_dir: str, cut: dt.datetime = INCREMENTAL_CUT) -> DataFrame:
@@ -103,10 +103,12 @@ def load_new_payment_files(store: TableStore, lines: DataFrame) -> DataFrame:
         lines = new_files(lines, store.read("payment_files_loaded"), FILE_KEY)
     batch = parse_payment_lines(lines)
     start = high_watermark(store.read("fact_payments"), "transaction_id") if store.exists("fact_payments") else None
-    store.append("payment_quarantine", batch.quarantine)
-    fact = store.append("fact_payments", fact_payments(batch, start or 0))
-    store.append("payment_files_loaded", lines.select(*FILE_KEY).distinct())
-    return fact
+    store.write(append={
+        "payment_quarantine": batch.quarantine,
+        "fact_payments": fact_payments(batch, start or 0),
+        "payment_files_loaded": lines.select(*FILE_KEY).distinct(),
+    })
+    return store.read("fact_payments")
 
 
 def fact_payments_incremental(spark: SparkSession, source_dir: str, cut: dt.datetime = INCREMENTAL_CUT) -> DataFrame:

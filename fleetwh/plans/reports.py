@@ -8,18 +8,21 @@ its last shift.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwh.functions.money import average_speed, driver_payout, over_speed_limit
+from fleetwh.functions.money import CURRENT_TERMS, DriverTerms, average_speed, driver_payout, over_speed_limit
 from fleetwh.functions.time import day_index, format_hh_mm, micros_between, seconds_between, wall_time, worked_in_24h
 from fleetwh.operators.incremental import high_watermark
 from fleetwh.operators.keys import encode_keys
+from fleetwh.operators.lineage import materialize
 from fleetwh.operators.ordered import next_in_key, ordinal_in_key
 from fleetwh.operators.store import TableStore
 from fleetwh.plans.dimensions import dim_drivers_load
-from fleetwh.plans.facts import fact_rides_load, fact_waybills_load
+from fleetwh.plans.facts import fact_rides_load, fact_waybills_load, rides_and_shifts
 
 VIOLATIONS_COLUMNS = ["personnel_num", "ride", "speed", "violations_cnt"]
 PAYMENTS_COLUMNS = ["personnel_num", "last_name", "first_name", "middle_name", "card_num", "amount", "report_dt"]
@@ -27,7 +30,10 @@ OVERTIME_COLUMNS = ["personnel_num", "start_dt", "work_time"]
 
 DEFAULT_AS_OF = dt.date(2024, 1, 30)
 INCREMENTAL_AS_OF = dt.date(2024, 1, 15)
-OVERTIME_LIMIT_SECONDS = 8 * 3600
+# Terms under discussion: a higher commission and fuel price, a stricter speed limit, longer hours.
+PROPOSED_TERMS = DriverTerms(
+    commission_rate=Decimal("0.25"), fuel_price=Decimal("52.00"), speed_limit_kmh=60, overtime_limit_hours=10
+)
 # Ride ids per bucket when counting a driver's earlier offences; rides without a
 # driver form one large group, so it is counted in id ranges.
 RIDE_BUCKET = 1 << 16
@@ -40,10 +46,10 @@ def ride_durations(facts: DataFrame) -> DataFrame:
     return started.withColumn("_micros", micros_between("ride_start_dt", "ride_end_dt"))
 
 
-def speeding_rides(facts: DataFrame) -> DataFrame:
+def speeding_rides(facts: DataFrame, terms: DriverTerms = CURRENT_TERMS) -> DataFrame:
     """Started rides averaging over the limit: ``personnel_num, ride, speed``."""
     timed = ride_durations(facts)
-    fast = timed.where(F.col("distance_val").isNotNull() & over_speed_limit("distance_val", "_micros"))
+    fast = timed.where(F.col("distance_val").isNotNull() & over_speed_limit("distance_val", "_micros", terms.speed_limit_kmh))
     return fast.select(
         F.col("driver_pers_num").alias("personnel_num"),
         F.col("ride_id").alias("ride"),
@@ -87,8 +93,8 @@ def count_earlier_offences(rows: DataFrame, prior_counts: DataFrame | None = Non
     return ranked.select(*VIOLATIONS_COLUMNS)
 
 
-def rep_drivers_violations(facts: DataFrame) -> DataFrame:
-    return count_earlier_offences(speeding_rides(facts))
+def rep_drivers_violations(facts: DataFrame, terms: DriverTerms = CURRENT_TERMS) -> DataFrame:
+    return count_earlier_offences(speeding_rides(facts, terms))
 
 
 def extend_violations(report: DataFrame, facts: DataFrame) -> DataFrame:
@@ -139,7 +145,9 @@ def daily_driver_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def rep_drivers_payments(facts: DataFrame, drivers: DataFrame, as_of: dt.date, after: dt.date | None = None) -> DataFrame:
+def rep_drivers_payments(
+    facts: DataFrame, drivers: DataFrame, as_of: dt.date, after: dt.date | None = None, terms: DriverTerms = CURRENT_TERMS
+) -> DataFrame:
     """Payout per driver and closed day (before ``as_of``, after ``after``).
 
     Names and card come from the driver's current version, not the one valid
@@ -148,7 +156,7 @@ def rep_drivers_payments(facts: DataFrame, drivers: DataFrame, as_of: dt.date, a
     days = facts.where(F.to_date("ride_start_dt") < F.lit(as_of))
     if after is not None:
         days = days.where(F.to_date("ride_start_dt") > F.lit(after))
-    totals = daily_driver_totals(days).withColumn("amount", driver_payout("price_sum", "distance_sum"))
+    totals = daily_driver_totals(days).withColumn("amount", driver_payout("price_sum", "distance_sum", terms))
     current = drivers.where(F.col("deleted_flag") == "N").select(
         "personnel_num", "last_name", "first_name", "middle_name", "card_num"
     )
@@ -196,11 +204,11 @@ def shifts_with_next(shifts: DataFrame) -> DataFrame:
     )
 
 
-def rep_drivers_overtime(shifts: DataFrame, as_of: dt.date) -> DataFrame:
-    """Shifts opening a 24-hour window with over 8 hours worked, for closed days."""
+def rep_drivers_overtime(shifts: DataFrame, as_of: dt.date, terms: DriverTerms = CURRENT_TERMS) -> DataFrame:
+    """Shifts opening a 24-hour window with more hours worked than allowed, for closed days."""
     cutoff = dt.datetime.combine(as_of - dt.timedelta(days=1), dt.time())
     rows = shifts_with_next(shifts).where(
-        (F.col("worked_seconds") > OVERTIME_LIMIT_SECONDS) & (F.col("work_start_dt") < wall_time(cutoff))
+        (F.col("worked_seconds") > terms.overtime_limit_hours * 3600) & (F.col("work_start_dt") < wall_time(cutoff))
     )
     return rows.select(
         F.col("driver_pers_num").alias("personnel_num"),
@@ -259,3 +267,38 @@ def driver_shift_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rest before every shift: time since the driver's previous shift ended,
     flagging rests under 8 hours (overlaps included), beside the overtime report."""
     return shift_gaps(fact_waybills_load(spark, source_dir))
+
+
+# --- comparison of terms ------------------------------------------------------
+
+def terms_comparison(
+    facts: DataFrame, shifts: DataFrame, drivers: DataFrame, as_of: dt.date, terms: dict[str, DriverTerms]
+) -> DataFrame:
+    """Payout, speeding rides and overtime shifts per driver (NULL is one driver) under each of the named terms."""
+
+    def part(name: str, rows: DataFrame, payout=None, violation: int = 0, overtime: int = 0) -> DataFrame:
+        paid = F.lit(0) if payout is None else F.coalesce(payout, F.lit(0))
+        return rows.select(
+            F.lit(name).alias("terms"), "personnel_num", paid.cast("decimal(12,2)").alias("payout"),
+            F.lit(violation).alias("violation"), F.lit(overtime).alias("overtime"),
+        )
+
+    parts = []
+    for name, t in terms.items():
+        parts += [
+            part(name, rep_drivers_payments(facts, drivers, as_of, terms=t), payout=F.col("amount")),
+            part(name, speeding_rides(facts, t), violation=1),
+            part(name, rep_drivers_overtime(shifts, as_of, t), overtime=1),
+        ]
+    return reduce(DataFrame.unionByName, parts).groupBy("terms", "personnel_num").agg(
+        F.sum("payout").alias("payout_sum"),
+        F.sum("violation").alias("violations_cnt"),
+        F.sum("overtime").alias("overtime_cnt"),
+    )
+
+
+def driver_terms_comparison(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """What each driver would be paid and charged with under the current and the proposed terms."""
+    facts, shifts = rides_and_shifts(spark, source_dir)
+    terms = {"current": CURRENT_TERMS, "proposed": PROPOSED_TERMS}
+    return terms_comparison(materialize(facts), shifts, dim_drivers_load(spark, source_dir), as_of, terms)

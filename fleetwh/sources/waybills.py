@@ -43,6 +43,10 @@ FILE_SCHEMA = T.StructType([
 # Text is kept as written (licence spellings matter); malformed files land in _corrupt_record.
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
 
+# Comments and processing instructions vanish and character data leaves a mark; what is left must be one root element.
+_NO_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA(\[).*?\]\]>"
+_ONE_ROOT = r"(?s)\A\x{FEFF}?\s*(?:<!DOCTYPE[^>]*>\s*)?<([^\s/>]+)(?>[^>]*/>|.*?</\1\s*>)\s*\z"
+
 SHIFT_COLUMNS = ["waybill_num", "issue_dt", "car_plate_num", "work_start_dt", "work_end_dt", "driver_pers_num"]
 
 
@@ -92,14 +96,16 @@ def parse_waybill_files(files: DataFrame, dedupe: bool = True) -> WaybillBatch:
     ``incomplete``.
     """
     first = earliest_copies(files) if dedupe else files.select("file_name", "landed_at", "body")
+    # A generator's result is never merged into the steps above it, so each file is parsed once.
     parsed = first.select(
         "file_name", "landed_at", "body",
-        F.from_xml(F.col("body"), FILE_SCHEMA, _XML_OPTIONS).alias("x"),
+        F.explode(F.array(F.from_xml(F.col("body"), FILE_SCHEMA, _XML_OPTIONS))).alias("x"),
     )
+    one_root = F.regexp_replace("body", _NO_MARKUP, "$1").rlike(_ONE_ROOT)
     waybills = F.col("x.waybill")
     reason = (
         F.when(F.col("body").rlike(r"(?U)^\s*$"), "empty")
-        .when(F.col("x._corrupt_record").isNotNull() | F.col("x").isNull(), "malformed")
+        .when(F.col("x._corrupt_record").isNotNull() | F.col("x").isNull() | ~one_root, "malformed")
         .when(waybills.isNull() | (F.size(waybills) == 0), "incomplete")
         .when(~F.forall(waybills, _complete), "incomplete")
     )

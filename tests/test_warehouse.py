@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
+
 from fleetwh.operators.store import TableStore
-from fleetwh.plans.warehouse import TABLES, run_warehouse
+from fleetwh.plans.facts import fact_payments_load, fact_waybills_load
+from fleetwh.plans.warehouse import TABLES, WEEKLY_RUNS, run_warehouse, warehouse_successive_runs
 
 
 def test_rerun_from_a_reopened_store_adds_nothing(spark, data_root, scratch):
@@ -82,3 +85,28 @@ def test_two_daily_runs_equal_the_two_step_loads(spark, data_root, scratch):
     assert diff(store.read("fact_rides"), folder, duckdb_sql.FACT_RIDES_INCREMENTAL_SQL) is None
     no_ids = duckdb_sql.FACT_PAYMENTS_LOAD_SQL.replace("SELECT transaction_id, transaction_dt", "SELECT transaction_dt")
     assert diff(store.read("fact_payments").drop("transaction_id"), folder, no_ids) is None
+
+
+def test_a_stop_while_writing_leaves_all_tables_of_the_step_as_they_were(spark, scratch):
+    root = os.path.join(scratch, "stopped")
+    store = TableStore(spark, root)
+    store.write(append={"closed": spark.range(2)}, replace={"open": spark.range(3)})
+    broken = spark.range(1).selectExpr("assert_true(id > 5) is null as x", "id").select("id", "x").where("x").select("id")
+    with pytest.raises(Exception):
+        store.write(append={"closed": spark.range(5)}, replace={"open": broken})
+    for seen in (store, TableStore(spark, root)):
+        assert (seen.read("closed").count(), seen.read("open").count()) == (2, 3)
+    store.write(append={"closed": spark.range(5)}, replace={"open": spark.range(1)})
+    for seen in (store, TableStore(spark, root)):
+        assert (seen.read("closed").count(), seen.read("open").count()) == (7, 1)
+
+
+def test_successive_runs_keep_all_tables_and_the_last_counts_hold_every_file(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    rows = warehouse_successive_runs(spark, folder, WEEKLY_RUNS[1::3]).collect()
+    counts = {(r.run_dt, r.table_name): r.rows_cnt for r in rows}
+    assert len(rows) == len(counts) == 2 * len(TABLES)
+    first, last = (r for r in WEEKLY_RUNS[1::3])
+    assert all(counts[last, t] >= counts[first, t] for t in TABLES if t != "rep_clients_hist")
+    assert counts[last, "fact_payments"] == fact_payments_load(spark, folder).count()
+    assert counts[last, "fact_waybills"] == fact_waybills_load(spark, folder).count()
