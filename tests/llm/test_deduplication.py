@@ -8,7 +8,7 @@ import xxhash
 
 from fleetwh.llm.components import connected_components
 from fleetwh.llm.exact_dedup import exact_duplicates
-from fleetwh.llm.line_dedup import repeated_lines
+from fleetwh.llm.line_dedup import band_keys, repeated_lines, similar_lines, similarity
 from fleetwh.llm.simhash import fingerprint, near_fingerprints, simhash_components
 from fleetwh.llm.substring_dedup import remove_repeated_passages
 from tests.llm.conftest import TEXTS
@@ -86,6 +86,18 @@ def test_repeated_passages_in_random_texts_of_few_words(spark):
     assert [found[i] for i in range(len(texts))] == without_repeats(texts, 13)
 
 
+def test_similar_lines_are_linked_as_by_comparing_all(spark):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("abcdefgh é𝄞", k=rng.randrange(1, 300))) for _ in range(40)]
+    lines = sorted({*lines, *(line[: len(line) - i] + "!" for line in lines for i in (1, 3, 20)), *(line[5:] for line in lines)})
+    assert (band_keys(lines) == [band_keys([line])[0] for line in lines]).all()
+    found = connected_components(similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")))
+    component = {r.node: r.component for r in found.collect()}
+    linked = [(i, j) for j in range(len(lines)) for i in range(j) if similarity(lines[i], lines[j]) >= 0.8]
+    together = sum(component.get(i, i) == component.get(j, j) for i, j in linked)
+    assert len(linked) > 100 and together >= 0.97 * len(linked)
+
+
 def test_near_copies_of_lines_are_dropped(spark, odd_docs):
     line = "the quick brown fox jumps over the lazy dog while the old farmer looks on from his porch"
     texts = [None, f"{line}\n\nfirst of its kind", f"something else entirely here\n{line}!", f"{line}\n{line}", ""]
