@@ -98,6 +98,21 @@ def test_similar_lines_are_linked_as_by_comparing_all(spark):
     assert len(linked) > 100 and together >= 0.97 * len(linked)
 
 
+def test_lines_similar_only_to_followers_of_a_leader_are_linked(spark):
+    rng = random.Random(4)
+    lines = []
+    for _ in range(60):  # chains: each line is similar to the next ones only, and the first has the smallest id
+        text = "".join(rng.choices("abcdefgh", k=400))
+        lines += [text[i * 20 : i * 20 + 200] for i in range(5)]
+    keys = [set(k) for k in band_keys(lines).tolist()]
+    linked = [
+        (i, j) for j in range(len(lines)) for i in range(j) if keys[i] & keys[j] and similarity(lines[i], lines[j]) >= 0.8
+    ]
+    found = connected_components(similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")))
+    expected = connected_components(spark.createDataFrame(linked, "a long, b long"))
+    assert len(linked) > 100 and sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_near_copies_of_lines_are_dropped(spark, odd_docs):
     line = "the quick brown fox jumps over the lazy dog while the old farmer looks on from his porch"
     texts = [None, f"{line}\n\nfirst of its kind", f"something else entirely here\n{line}!", f"{line}\n{line}", ""]
