@@ -55,6 +55,8 @@ def match_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     a parent domain, the most specific one (then the first category):
     ``domain, category, valid_from, valid_to``. The start of an interval counts,
     its end does not. Captures without a host or a fetch time are not blocked.
+    A page may be captured several times, and its id may be null: only host and
+    fetch time decide.
 
     All intervals of a domain form one row, so a join brings each capture at
     most one row per level of its host, however often the lists changed; a host
@@ -70,10 +72,10 @@ def match_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .join(histories, "domain")
         .withColumn("entry", F.array_min(F.filter("history", active)))
         .where("entry is not null")
-        .groupBy("page_id")
+        .groupBy("host", "fetched_at")
         .agg(F.min(F.struct((-F.length("domain")).alias("shortness"), "domain", "entry")).alias("found"))
     )
-    return hosts.join(matched, "page_id", "left").select(
+    return hosts.join(matched, ["host", "fetched_at"], "left").select(
         "page_id", "fetched_at", "host", F.col("found").isNotNull().alias("blocked"),
         "found.domain", "found.entry.category", "found.entry.valid_from", "found.entry.valid_to",
     )

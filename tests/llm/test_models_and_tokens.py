@@ -99,6 +99,19 @@ def test_captures_meet_the_lists_of_their_day(spark):
     }
 
 
+def test_each_capture_of_a_page_is_judged_at_its_own_time(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    lists = validity_intervals(spark.createDataFrame(
+        [("bad.org", "spam", day(3), True)], "domain string, category string, changed_at timestamp, listed boolean"
+    ))
+    captures = [(1, "http://bad.org/", day(2)), (1, "http://bad.org/", day(4)), (None, "http://bad.org/", day(5)),
+                (None, "http://good.org/", day(5)), (2, None, day(5)), (3, "http://bad.org/", None)]
+    found = match_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), lists)
+    assert sorted((r.page_id or 0, r.fetched_at or day(1), r.blocked) for r in found.collect()) == [
+        (0, day(5), False), (0, day(5), True), (1, day(2), False), (1, day(4), True), (2, day(5), False), (3, day(1), False)
+    ]
+
+
 def test_bulk_merging_and_the_neighbour_test_agree_with_merging_word_by_word():
     tokenizer = bpe.ByteBpe(bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)))
     words = [b"a", b"aaaaaaa", b" unbelievable", b"xqzzkjw", "Журнал".encode(), b"=====----", b"1000000"]
