@@ -20,15 +20,15 @@ from fleetwh.llm.simhash import simhash_components
 from fleetwh.llm.substring_dedup import remove_repeated_passages
 from fleetwh.llm.tables import read_table, settle
 
-#: A document whose best language holds less than this share of it is in no language the corpus wants.
-LEAST_LANGUAGE_SHARE = 0.4
+#: A document is in no language the corpus wants if its best language scores less than this, over all of it and in most of its windows.
+LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language the model knows; texts that are null or have no letters go."""
+    """Documents in one or more languages the model knows; texts that are null or have no letters go."""
     found = learn_document_languages(docs).predict(F.col("text"))
     marked = docs.select(F.struct("*").alias("document"), found.alias("found"))
-    known = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SHARE)
+    known = (F.col("found.lang") != UNDETERMINED) & (F.greatest("found.score", "found.window_score") >= LEAST_LANGUAGE_SCORE)
     return marked.where(known).select("document.*")
 
 

@@ -25,25 +25,28 @@ class LanguageModel:
     network: ByteCnn | None
 
     def predict(self, text: Column) -> Column:
-        """A struct ``lang, score`` for a string column, from all of each text.
+        """A struct ``lang, score, window_score`` for a string column, from all of each text.
 
         The text's windows are classified and their probabilities averaged;
-        ``score`` is the average of the winner. A text that is null or has no
-        letter is ``und`` with score 0.
+        ``score`` is the average of the winner. At least half of the windows have a
+        language of their own with ``window_score`` or more, which stays high in a
+        text of several languages. A text that is null or has no letter is ``und``
+        with scores of 0.
         """
 
-        @F.pandas_udf("lang string, score double")
+        @F.pandas_udf("lang string, score double, window_score double")
         def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                shares = np.array([softmax(z).mean(axis=0) for z in self.network.text_logits(t or b"" for t in texts)])
-                shares = shares.reshape(-1, len(self.languages))
+                windows = [softmax(z) for z in self.network.text_logits(t or b"" for t in texts)]
+                shares = np.array([w.mean(axis=0) for w in windows]).reshape(-1, len(self.languages))
                 best = shares.argmax(axis=1)
                 yield pd.DataFrame({
                     "lang": np.array(self.languages, object)[best],
                     "score": shares.max(axis=1, initial=0).clip(0, 1).astype(float),
+                    "window_score": np.array([np.sort(w.max(axis=1))[len(w) // 2] for w in windows], float),
                 })
 
-        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("window_score"))
         if self.network is None:
             return unknown
         return F.when(text.rlike(r"\p{L}"), languages(text.cast("binary"))).otherwise(unknown)

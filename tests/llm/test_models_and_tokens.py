@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from fleetwh.llm import bpe, language_id, packing, text_quality
 from fleetwh.llm.nearest import nearest_vectors
 from fleetwh.llm.tables import read_table
@@ -25,6 +26,17 @@ def test_languages_of_held_out_documents(spark, data_root, odd_docs):
     assert {r.found.lang for r in odd_docs.select(untaught.predict(F.col("text")).alias("found")).collect()} == {"und"}
 
 
+def test_documents_in_several_known_languages_stay(spark):
+    # Made-up languages of one alphabet each.
+    rng = np.random.default_rng(6)
+    alphabets = {"aa": "abcde ", "bb": "fghij ", "cc": "klmno ", "dd": "pqrst "}
+    text = lambda lang, n: "".join(rng.choice(list(alphabets[lang]), n))
+    rows = [(i, text(lang, 1500), lang) for i, lang in enumerate(list(alphabets) * 60)]
+    rows += [(1000, "".join(text(lang, 4000) for lang in alphabets), None), (1001, "12 34", None)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.where("doc_id >= 240").collect()} == {1000}
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r.doc_id: r.quality for r in read_table(spark, folder, "labels").collect()}
