@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from fleetwh.llm.tables import id_and_text, read_table, settle
 
-#: A chunk has 256 to 4096 characters and ends after the first of these letter pairs in it (or with the text).
-CHUNK = r"(?s).{256,4096}?(?:[aeiou][dkm] |$)|.+"
+#: A chunk has 256 to 4096 characters, or what is left of the text, and ends where two characters equal those five before them.
+#: That happens every hundred characters or so in any alphabet; of the many signs from U+2000 on, such as Chinese ones, one is enough.
+CHUNK = r"(?s).{256,4089}?(?:([\x00-\u1FFF]{2}).{3}\1|([^\x00-\u1FFF]).{3}\2)|.{1,4096}"
 
 
 def normalized_text(text: Column) -> Column:

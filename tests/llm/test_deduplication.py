@@ -5,9 +5,10 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from fleetwh.llm.components import connected_components
-from fleetwh.llm.exact_dedup import exact_duplicates
+from fleetwh.llm.exact_dedup import exact_duplicates, text_chunks
 from fleetwh.llm.line_dedup import band_keys, repeated_lines, similar_lines, similarity
 from fleetwh.llm.simhash import fingerprint, near_fingerprints, simhash_components
 from fleetwh.llm.substring_dedup import remove_repeated_passages
@@ -59,6 +60,20 @@ def test_exact_duplicates_of_odd_texts(spark, odd_docs):
     assert exact_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_chunks_are_short_and_follow_the_content_in_any_script(spark):
+    rng = random.Random(5)
+    alphabets = ["ABCDEFGHIJ    ", "абвгдежзик   ", "éèàùçrstln   ", "".join(map(chr, range(0x4E00, 0x4E64)))]
+    texts = ["".join(rng.choices(a, k=60_000)) for a in alphabets]
+    texts.append("".join(map(chr, range(0x4E00, 0x9E00))))  # no character occurs twice
+    rows = [(i, start + t) for i, t in enumerate(texts) for start in ("", "another start ")]
+    chunked = spark.createDataFrame(rows, "id int, text string").select("id", "text", text_chunks(F.col("text")).alias("chunks"))
+    found = chunked.collect()
+    assert all("".join(r.chunks) == r.text and max(map(len, r.chunks)) <= 4096 for r in found)
+    for i in range(len(alphabets)):
+        one, other = (set(r.chunks) for r in found if r.id == i)
+        assert len(one & other) > len(one) / 2
+
+
 def without_repeats(texts, window):
     """Words kept per text, by comparing all windows."""
     first, kept = {}, []
