@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from fleetwh.llm.tables import id_and_text, read_table, settle
 from fleetwh.operators.numbering import number_rows
 
-#: The head holds so many words, and as many pairs, of at most so many bytes each: a few megabytes to broadcast.
+#: A feature is frequent if it makes up at least one in so many. There can be no more such words, nor more such
+#: pairs, and longer ones than so many bytes are left to the tail: a few megabytes to broadcast.
 HEAD_FEATURES, HEAD_BYTES = 32_768, 64
 #: A task sends its counts on when it holds so many different features.
 COUNTED_AT_ONCE = 200_000
@@ -87,12 +88,12 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _most_frequent(texts: DataFrame, words: int) -> list[bytes]:
-    """The most frequent runs of so many words, at most ``HEAD_FEATURES``, counted over all texts."""
+    """The runs of so many words that make up at least one in ``HEAD_FEATURES``, counted over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
 
-        def counted() -> pa.RecordBatch:
+        def so_far() -> pa.RecordBatch:
             short = [(f, n) for f, n in counts.items() if len(f) <= HEAD_BYTES]
             counts.clear()
             return pa.RecordBatch.from_pydict(
@@ -104,11 +105,13 @@ def _most_frequent(texts: DataFrame, words: int) -> list[bytes]:
                 found = words_of(text.as_py())
                 counts.update(found if words == 1 else map(b" ".join, pairwise(found)))
                 if len(counts) > COUNTED_AT_ONCE:
-                    yield counted()
-        yield counted()
+                    yield so_far()
+        yield so_far()
 
-    totals = texts.select("text").mapInArrow(count, "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    return [bytes(r.feature) for r in totals.orderBy(F.desc("n"), "feature").limit(HEAD_FEATURES).collect()]
+    counted = texts.select("text").mapInArrow(count, "feature binary, n long")
+    totals = settle(counted.groupBy("feature").agg(F.sum("n").alias("n")))
+    every = totals.agg(F.sum("n")).first()[0] or 0
+    return [bytes(r.feature) for r in totals.where(F.col("n") * HEAD_FEATURES >= every).select("feature").collect()]
 
 
 def learn_vocabulary(texts: DataFrame, max_words: int, buckets: int) -> Vocabulary:

@@ -38,7 +38,7 @@ def expected(docs, target, percent, least_words, max_words, buckets, seed=2024):
 
 
 @pytest.mark.parametrize("max_words", [1, 3])
-@pytest.mark.parametrize("head", [0, 3, 1000])
+@pytest.mark.parametrize("head", [1, 5, 1000])
 def test_draw_equals_direct_count(spark, odd_docs, monkeypatch, max_words, head):
     # The size of the head decides what is looked up and what is hashed, never the result.
     monkeypatch.setattr(importance_resampling, "HEAD_FEATURES", head)
