@@ -134,7 +134,12 @@ def ride_event_sequences_of(movement: DataFrame, rides: DataFrame) -> DataFrame:
     Events are hash-partitioned by ride once: removing exact copies, the join
     to orders and the per-ride window all reuse that partitioning.
     """
-    events = movement.repartition("ride").dropDuplicates()
+    return event_sequences(movement.repartition("ride").dropDuplicates(), rides)
+
+
+def event_sequences(events: DataFrame, rides: DataFrame, states: tuple[str, ...] = ()) -> DataFrame:
+    """Events beside the next two of their ride. Where ``events`` holds several states of
+    a ride, told apart by the columns ``states``, each state is a sequence of its own."""
     orders = rides.select(
         F.col("ride_id").alias("_order_id"),
         F.col("dt").alias("issue_dt"),
@@ -144,8 +149,9 @@ def ride_event_sequences_of(movement: DataFrame, rides: DataFrame) -> DataFrame:
         F.col("price").alias("price_amt"),
         F.col("client_phone").alias("client_phone_num"),
     )
-    w = Window.partitionBy("ride").orderBy("movement_id")
+    w = Window.partitionBy("ride", *states).orderBy("movement_id")
     return events.join(orders, events["ride"] == orders["_order_id"]).select(
+        *states,
         "ride", "movement_id", "car_plate_num",
         F.col("event").alias("first_event"),
         F.lead("event", 1).over(w).alias("second_event"),
@@ -157,8 +163,8 @@ def ride_event_sequences_of(movement: DataFrame, rides: DataFrame) -> DataFrame:
     )
 
 
-def fold_ride_events(seq: DataFrame) -> DataFrame:
-    """Turn event triples into ride facts (``ride`` and ``movement_id`` kept for numbering).
+def fold_ride_events(seq: DataFrame, states: tuple[str, ...] = ()) -> DataFrame:
+    """Turn event triples into ride facts (``ride`` and ``movement_id`` kept for numbering, ``states`` as they are).
 
     A triple is dropped when it has no second event, or is (BEGIN, END, -) or
     (READY, BEGIN, -). When the second event is CANCEL the ride never started:
@@ -168,6 +174,7 @@ def fold_ride_events(seq: DataFrame) -> DataFrame:
     unfinished = ((e1 == "BEGIN") & (e2 == "END") & e3.isNull()) | ((e1 == "READY") & (e2 == "BEGIN") & e3.isNull())
     cancelled = e2 == "CANCEL"
     return seq.where(e2.isNotNull() & ~unfinished).select(
+        *states,
         "ride", "movement_id", "issue_dt",
         "point_from_txt", "point_to_txt", "distance_val", "price_amt", "client_phone_num",
         clean_plate("car_plate_num").alias("car_plate_num"),
@@ -313,7 +320,6 @@ def late_rides_after_cut(spark: SparkSession, source_dir: str, cut: dt.datetime
 
 
 
-
 def shift_ride_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each waybill shift carried: the ride facts whose driver came from it.
 
