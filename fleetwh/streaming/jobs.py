@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwh.functions.time import half_hour_slot, wall_time
 from fleetwh.operators.history import close_versions, flag_closed
+from fleetwh.operators.lineage import materialize
 from fleetwh.operators.numbering import number_rows
 from fleetwh.plans.dimensions import DIM_CLIENTS_COLUMNS, CLIENT_TIES, client_versions, version_order
 from fleetwh.plans.facts import (
@@ -29,7 +30,7 @@ from fleetwh.plans.reports import add_offence_counts, count_earlier_offences, sp
 from fleetwh.sources.payments import FILE_KEY, first_copy_lines, parse_payment_lines
 from fleetwh.sources.tables import SOURCE_SCHEMAS
 from fleetwh.sources.waybills import parse_waybill_files
-from fleetwh.streaming.epochs import EpochTables
+from fleetwh.streaming.epochs import EpochAttempt, EpochTables, state_parts
 
 _S, _TS, _L = T.StringType(), T.TimestampNTZType(), T.LongType()
 
@@ -66,6 +67,8 @@ CLIENT_SCHEMA = _schema(("start_dt", _TS), ("phone_num", _S), ("card_num", _S),
 
 # An event can reach the log up to this long after later events of its ride.
 EVENT_LATENESS = dt.timedelta(hours=48)
+CLOSING_EVENTS = ["END", "CANCEL"]
+MOVEMENT = SOURCE_SCHEMAS["movement"]
 
 
 # --- sources ------------------------------------------------------------------
@@ -161,16 +164,16 @@ def start_payment_ingest(source: DataFrame, root: str, checkpoint: str, availabl
         own_copy = batch.join(copies, FILE_KEY, "left").where("_first is null or _first = landed_at").drop("_first")
         lines = first_copy_lines(own_copy).join(seen, [*FILE_KEY, "landed_at", "line_no"], "left_anti")
         parsed = parse_payment_lines(lines, dedupe=False)
-        last_id = tables.latest("last_id", LAST_ID_SCHEMA, before=epoch).agg(F.max("max_id")).first()[0] or 0
+        last_id = tables.state("last_id", LAST_ID_SCHEMA).agg(F.max("max_id")).first()[0] or 0
         order = [F.col(c).asc_nulls_first() for c in PAYMENT_ORDER]
         fact = number_rows(parsed.payments, order, "transaction_id", last_id).select(*FACT_PAYMENTS_COLUMNS)
         new_last = fact.agg(F.coalesce(F.max("transaction_id"), F.lit(last_id)).alias("max_id"))
-        totals = _merge_slot_totals(tables.latest("slot_totals", SLOT_TOTALS_SCHEMA, before=epoch), fact)
+        totals = _merge_slot_totals(tables.state("slot_totals", SLOT_TOTALS_SCHEMA), fact)
         attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("fact_payments", fact)
         attempt.write("payment_quarantine", parsed.quarantine)
-        attempt.write("slot_totals", totals)
-        attempt.write("last_id", new_last)
+        attempt.write_state("slot_totals", totals)
+        attempt.write_state("last_id", new_last)
         attempt.write("payment_lines_seen", lines.select(*PAYMENT_LINE_SCHEMA.fieldNames()))
         attempt.commit()
 
@@ -182,9 +185,7 @@ def payment_stream_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_stream_slot_totals(spark: SparkSession, root: str) -> DataFrame:
-    tables = EpochTables(spark, root)
-    last = tables.last_committed()
-    return tables.latest("slot_totals", SLOT_TOTALS_SCHEMA, before=(last or 0) + 1)
+    return EpochTables(spark, root).state("slot_totals", SLOT_TOTALS_SCHEMA)
 
 
 # --- ride events ------------------------------------------------------------------
@@ -213,10 +214,11 @@ def start_ride_event_fold(
 ) -> StreamingQuery:
     """Fold streamed car status events into ride facts.
 
-    Events of rides that may still receive events are held in a pending
-    snapshot; a ride becomes final once the latest event time seen exceeds its
-    last event by ``EVENT_LATENESS``. ``flush_ride_events`` folds what is
-    still pending once the log is known to be complete.
+    A ride is final once it has ended or was cancelled and the latest event time
+    seen exceeds its last event by ``EVENT_LATENESS``; until then an event may
+    still be missing. Rides that are over wait in one small state table. Rides still under way,
+    however long, wait in another, cut by ride, of which a batch touches only the parts of its own rides.
+    ``flush_ride_events`` folds what still waits once the log is known to be complete.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -224,46 +226,49 @@ def start_ride_event_fold(
         epoch = tables.next_epoch(checkpoint, number)
         if epoch is None:
             return
-        pending = tables.latest("pending_events", SOURCE_SCHEMAS["movement"], before=epoch)
-        events = pending.unionByName(batch).dropDuplicates()
-        previous = tables.latest("clock", CLOCK_SCHEMA, before=epoch).first()
+        parts = state_parts(batch, "ride")
+        events = materialize(
+            tables.state("open_rides", MOVEMENT, parts).unionByName(tables.state("rides_over", MOVEMENT))
+            .unionByName(batch).dropDuplicates()
+        )
+        previous = tables.state("clock", CLOCK_SCHEMA).first()
         seen = batch.agg(F.max("dt")).first()[0]
-        marks = [t for t in (seen, previous["max_dt"] if previous else None) if t is not None]
-        high = max(marks) if marks else None
+        high = max((t for t in (seen, previous and previous["max_dt"]) if t is not None), default=None)
         last_id = (previous["max_id"] if previous else None) or 0
-        last_event = events.groupBy("ride").agg(F.max("dt").alias("_last"))
-        if high is None:
-            final_rides = last_event.where(F.lit(False))
-        else:
-            final_rides = last_event.where(F.col("_last") < wall_time(high - EVENT_LATENESS))
-        final = events.join(final_rides.select("ride"), "ride", "left_semi")
-        still = events.join(final_rides.select("ride"), "ride", "left_anti")
-        facts = _fold_final(tables, epoch, final, rides, shifts, last_id)
+        judged = events.groupBy("ride").agg(F.max("dt").alias("_last"), F.max(F.col("event").isin(CLOSING_EVENTS)).alias("_over"))
+        waits = F.lit(True) if high is None else F.col("_last") >= wall_time(high - EVENT_LATENESS)
+        state = F.when(~F.col("_over"), "open").when(waits, "over").otherwise("final").alias("_state")
+        events = events.join(judged.select("ride", state), "ride")
+        of = lambda name: events.where(F.col("_state") == name).drop("_state")
         attempt = tables.begin(epoch, checkpoint, number)
-        attempt.write("fact_rides", facts)
-        attempt.write("pending_events", still)
-        new_last = attempt.written("fact_rides", RIDE_FACT_SCHEMA).agg(F.max("ride_id")).first()[0]
-        attempt.write("clock", batch.sparkSession.createDataFrame([(high, max(last_id, new_last or 0))], CLOCK_SCHEMA))
-        attempt.commit()
+        attempt.write("fact_rides", _fold_final(tables, epoch, of("final"), rides, shifts, last_id))
+        attempt.write_state("open_rides", of("open"), "ride", parts)
+        attempt.write_state("rides_over", of("over"))
+        _commit_rides(attempt, high, last_id)
 
     return _start(source, handle, checkpoint, available_now)
 
 
+def _commit_rides(attempt: EpochAttempt, high: dt.datetime | None, last_id: int) -> None:
+    new_last = attempt.written("fact_rides", RIDE_FACT_SCHEMA).agg(F.max("ride_id")).first()[0]
+    clock = attempt.tables.spark.createDataFrame([(high, max(last_id, new_last or 0))], CLOCK_SCHEMA)
+    attempt.write_state("clock", clock)
+    attempt.commit()
+
+
 def flush_ride_events(spark: SparkSession, root: str, rides: DataFrame, shifts: DataFrame) -> None:
-    """Fold every pending ride once no further event can arrive."""
+    """Fold every waiting ride once no further event can arrive."""
     tables = EpochTables(spark, root)
     # Every flush is a batch of its own, numbered by the epoch it becomes.
     epoch = tables.next_epoch("flush", -1)
-    pending = tables.latest("pending_events", SOURCE_SCHEMAS["movement"], before=epoch)
-    previous = tables.latest("clock", CLOCK_SCHEMA, before=epoch).first()
-    high, last_id = previous or (None, None)
-    facts = _fold_final(tables, epoch, pending.dropDuplicates(), rides, shifts, last_id or 0)
+    waiting = tables.state("open_rides", MOVEMENT).unionByName(tables.state("rides_over", MOVEMENT))
+    high, last_id = tables.state("clock", CLOCK_SCHEMA).first() or (None, None)
     attempt = tables.begin(epoch, "flush", epoch)
-    attempt.write("fact_rides", facts)
-    attempt.write("pending_events", pending.where(F.lit(False)))
-    new_last = attempt.written("fact_rides", RIDE_FACT_SCHEMA).agg(F.max("ride_id")).first()[0]
-    attempt.write("clock", spark.createDataFrame([(high, max(last_id or 0, new_last or 0))], CLOCK_SCHEMA))
-    attempt.commit()
+    attempt.write("fact_rides", _fold_final(tables, epoch, waiting, rides, shifts, last_id or 0))
+    nothing = spark.createDataFrame([], MOVEMENT)
+    attempt.write_state("open_rides", nothing, "ride")
+    attempt.write_state("rides_over", nothing)
+    _commit_rides(attempt, high, last_id or 0)
 
 
 def ride_stream_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -281,12 +286,12 @@ def start_violation_report(source: DataFrame, root: str, checkpoint: str, availa
         epoch = tables.next_epoch(checkpoint, number)
         if epoch is None:
             return
-        prior = tables.latest("offence_counts", OFFENCE_SCHEMA, before=epoch)
+        prior = tables.state("offence_counts", OFFENCE_SCHEMA)
         rows = count_earlier_offences(speeding_rides(batch), prior)
         attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("rep_drivers_violations", rows)
         written = attempt.written("rep_drivers_violations", VIOLATION_SCHEMA)
-        attempt.write("offence_counts", add_offence_counts(prior, written))
+        attempt.write_state("offence_counts", add_offence_counts(prior, written))
         attempt.commit()
 
     return _start(source, handle, checkpoint, available_now)
@@ -301,8 +306,8 @@ def violation_stream_report(spark: SparkSession, root: str) -> DataFrame:
 def start_client_versions(source: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the phone-to-card history current as orders stream in (in time order).
 
-    Closed versions are appended per batch; the open version of every phone
-    seen so far is one snapshot per batch, re-closed when its phone orders again.
+    Closed versions are appended per batch. The open version of every phone is
+    state, cut by phone: a batch rewrites only the parts its own phones fall into.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -312,7 +317,8 @@ def start_client_versions(source: DataFrame, root: str, checkpoint: str, availab
             return
         new = client_versions(batch)
         phones = new.select("phone_num").distinct()
-        open_rows = tables.latest("open_versions", CLIENT_SCHEMA, before=epoch)
+        parts = state_parts(phones, "phone_num")
+        open_rows = tables.state("open_versions", CLIENT_SCHEMA, parts)
         untouched = open_rows.join(phones, "phone_num", "left_anti")
         touched = open_rows.join(phones, "phone_num", "left_semi").drop("deleted_flag", "end_dt")
         versions = touched.unionByName(new)
@@ -320,7 +326,8 @@ def start_client_versions(source: DataFrame, root: str, checkpoint: str, availab
         closed = closed.select(*DIM_CLIENTS_COLUMNS)
         attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("closed_versions", closed.where(F.col("deleted_flag") == "Y"))
-        attempt.write("open_versions", untouched.select(*DIM_CLIENTS_COLUMNS).unionByName(closed.where(F.col("deleted_flag") == "N")))
+        still_open = untouched.select(*DIM_CLIENTS_COLUMNS).unionByName(closed.where(F.col("deleted_flag") == "N"))
+        attempt.write_state("open_versions", still_open, "phone_num", parts)
         attempt.commit()
 
     return _start(source, handle, checkpoint, available_now)
@@ -328,8 +335,4 @@ def start_client_versions(source: DataFrame, root: str, checkpoint: str, availab
 
 def client_stream_versions(spark: SparkSession, root: str) -> DataFrame:
     tables = EpochTables(spark, root)
-    last = tables.last_committed()
-    closed = tables.read("closed_versions", CLIENT_SCHEMA)
-    return closed.unionByName(tables.latest("open_versions", CLIENT_SCHEMA, before=(last or 0) + 1))
-
-
+    return tables.read("closed_versions", CLIENT_SCHEMA).unionByName(tables.state("open_versions", CLIENT_SCHEMA))

@@ -94,7 +94,29 @@ def test_a_replayed_epoch_is_read_once(spark, scratch):
     later.commit()
     assert sorted(r.n for r in tables.read("numbers", schema).collect()) == [1, 2, 3]
     assert sorted(r.n for r in tables.read("numbers", schema, before=1).collect()) == [1, 2]
-    assert [r.n for r in tables.latest("numbers", schema, before=2).collect()] == [3]
+
+
+def test_state_of_untouched_keys_stays_where_it_was(spark, scratch):
+    from pyspark.sql import types as T
+
+    from fleetwh.streaming.epochs import EpochTables, state_parts
+
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
+    tables = EpochTables(spark, os.path.join(scratch, "epochs"))
+    first = tables.begin(0, "s", 0)
+    first.write_state("counts", spark.createDataFrame([(f"k{i}", i) for i in range(500)], schema), "key")
+    first.commit()
+    before = tables.state_folders()
+    one = spark.createDataFrame([("k7", 1000)], schema)
+    parts = state_parts(one, "key")
+    kept = tables.state("counts", schema, parts)
+    assert len(parts) == 1 and 0 < kept.count() < 100
+    second = tables.begin(1, "s", 1)
+    second.write_state("counts", kept.where("key != 'k7'").union(one), "key", parts)
+    second.commit()
+    after = tables.state_folders()
+    assert {p for p in after if after[p] != before[p]} == {f"counts/{p}" for p in parts}
+    assert {r.key: r.n for r in tables.state("counts", schema).collect()} == {f"k{i}": i if i != 7 else 1000 for i in range(500)}
 
 
 def test_ride_fold_holds_a_ride_until_its_late_event_arrives(spark, scratch):
@@ -103,12 +125,12 @@ def test_ride_fold_holds_a_ride_until_its_late_event_arrives(spark, scratch):
     out, cp, landing = (os.path.join(scratch, p) for p in ("out", "checkpoint", "landing"))
     move = "movement_id long, ride long, car_plate_num string, event string, dt timestamp_ntz"
     t = dt.datetime(2024, 1, 10, 8)
-    # Made-up event log in three landings: ride 1's END reaches the log late,
-    # after events of ride 2 that happened a day later.
+    # Made-up event log in three landings: ride 1 takes 51 hours, and ride 2's events
+    # more than the allowed lateness after its start come before its END.
     landings = [
         [(1, 1, "A1", "READY", t), (2, 1, "A1", "BEGIN", t + dt.timedelta(minutes=5))],
-        [(3, 2, "A1", "READY", t + dt.timedelta(days=1)), (4, 2, "A1", "CANCEL", t + dt.timedelta(days=1, minutes=2))],
-        [(5, 1, "A1", "END", t + dt.timedelta(minutes=30)), (6, 3, "A1", "READY", t + dt.timedelta(days=4))],
+        [(3, 2, "A1", "READY", t + dt.timedelta(hours=50)), (4, 2, "A1", "CANCEL", t + dt.timedelta(hours=50, minutes=2))],
+        [(5, 1, "A1", "END", t + dt.timedelta(hours=51)), (6, 3, "A1", "READY", t + dt.timedelta(days=9))],
     ]
     base = time.time() - 3600
     for i, rows in enumerate(landings):
@@ -128,8 +150,8 @@ def test_ride_fold_holds_a_ride_until_its_late_event_arrives(spark, scratch):
     jobs.start_ride_event_fold(src, rides, shifts, out, cp).awaitTermination()
     before_flush = {(r.ride_arrival_dt, r.ride_start_dt, r.ride_end_dt) for r in jobs.ride_stream_fact(spark, out).collect()}
     # Ride 1 was held while its END was missing, and is complete once final.
-    assert before_flush == {(t, t + dt.timedelta(minutes=5), t + dt.timedelta(minutes=30)),
-                            (t + dt.timedelta(days=1), None, t + dt.timedelta(days=1, minutes=2))}
+    assert before_flush == {(t, t + dt.timedelta(minutes=5), t + dt.timedelta(hours=51)),
+                            (t + dt.timedelta(hours=50), None, t + dt.timedelta(hours=50, minutes=2))}
     jobs.flush_ride_events(spark, out, rides, shifts)
     assert jobs.ride_stream_fact(spark, out).count() == 2  # ride 3 is a lone READY: no fact
 
