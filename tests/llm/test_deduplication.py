@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwh.llm.components import connected_components
 from fleetwh.llm.exact_dedup import exact_duplicates, text_chunks
-from fleetwh.llm.line_dedup import band_keys, repeated_lines, similar_lines, similarity
+from fleetwh.llm.line_dedup import repeated_lines, signatures, similar_lines
 from fleetwh.llm.simhash import fingerprint, near_fingerprints, simhash_components
 from fleetwh.llm.substring_dedup import remove_repeated_passages
 from tests.llm.conftest import TEXTS
@@ -101,16 +101,35 @@ def test_repeated_passages_in_random_texts_of_few_words(spark):
     assert [found[i] for i in range(len(texts))] == without_repeats(texts, 13)
 
 
+def similarity(a, b):
+    """Jaccard similarity of two lines' runs of 8 characters, as UTF-16 has them."""
+    codes = (line.encode("utf-16-le") for line in (a, b))
+    first, second = ({c[i : i + 16] for i in range(0, max(len(c) - 15, 1), 2)} for c in codes)
+    return len(first & second) / len(first | second)
+
+
+def linked_lines(spark, lines):
+    """The component of each line, and all pairs that are similar, with whether they share a band."""
+    table = spark.createDataFrame([(i, 0, line) for i, line in enumerate(lines)], "id long, proof long, line string").repartition(4)
+    component = {r.node: r.component for r in connected_components(similar_lines(table)).collect()}
+    keys = {r.id: set(r["keys"]) for r in signatures(table).collect()}
+    pairs = [(i, j) for j in range(len(lines)) for i in range(j) if similarity(lines[i], lines[j]) >= 0.8]
+    return component, {p: bool(keys[p[0]] & keys[p[1]]) for p in pairs}
+
+
+def assert_linked_as_all_pairs(spark, component, pairs):
+    """Pairs that share a band decide; a pair that shares none may be linked through others."""
+    expected = connected_components(spark.createDataFrame([p for p, shared in pairs.items() if shared], "a long, b long"))
+    assert component == {r.node: r.component for r in expected.collect()}
+    together = sum(component.get(i, i) == component.get(j, j) for i, j in pairs)
+    assert len(pairs) > 100 and together >= 0.97 * len(pairs)
+
+
 def test_similar_lines_are_linked_as_by_comparing_all(spark):
     rng = random.Random(3)
     lines = ["".join(rng.choices("abcdefgh é𝄞", k=rng.randrange(1, 300))) for _ in range(40)]
     lines = sorted({*lines, *(line[: len(line) - i] + "!" for line in lines for i in (1, 3, 20)), *(line[5:] for line in lines)})
-    assert (band_keys(lines) == [band_keys([line])[0] for line in lines]).all()
-    found = connected_components(similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")))
-    component = {r.node: r.component for r in found.collect()}
-    linked = [(i, j) for j in range(len(lines)) for i in range(j) if similarity(lines[i], lines[j]) >= 0.8]
-    together = sum(component.get(i, i) == component.get(j, j) for i, j in linked)
-    assert len(linked) > 100 and together >= 0.97 * len(linked)
+    assert_linked_as_all_pairs(spark, *linked_lines(spark, lines))
 
 
 def test_lines_similar_only_to_followers_of_a_leader_are_linked(spark):
@@ -119,13 +138,27 @@ def test_lines_similar_only_to_followers_of_a_leader_are_linked(spark):
     for _ in range(60):  # chains: each line is similar to the next ones only, and the first has the smallest id
         text = "".join(rng.choices("abcdefgh", k=400))
         lines += [text[i * 20 : i * 20 + 200] for i in range(5)]
-    keys = [set(k) for k in band_keys(lines).tolist()]
-    linked = [
-        (i, j) for j in range(len(lines)) for i in range(j) if keys[i] & keys[j] and similarity(lines[i], lines[j]) >= 0.8
-    ]
-    found = connected_components(similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")))
-    expected = connected_components(spark.createDataFrame(linked, "a long, b long"))
-    assert len(linked) > 100 and sorted(found.collect()) == sorted(expected.collect())
+    assert_linked_as_all_pairs(spark, *linked_lines(spark, lines))
+
+
+def test_lines_of_one_template_in_few_rounds(spark):
+    # Made-up lines: one text, of which every line has changed 1 to 8 spots; a few changed lines are copied with one more change.
+    rng = random.Random(7)
+    template = "".join(rng.choices("abcdefgh ", k=320))
+
+    def changed(line, spots):
+        for at in rng.sample(range(len(line)), spots):
+            line = line[:at] + rng.choice("XYZ") + line[at + 1 :]
+        return line
+
+    lines = [template, *(changed(template, rng.randrange(1, 9)) for _ in range(400))]
+    lines += [changed(line, 1) for line in lines[-40:]]
+    assert_linked_as_all_pairs(spark, *linked_lines(spark, lines))
+
+
+def test_lines_with_one_id_by_chance_are_told_apart(spark):
+    lines = [(1, 10, "the first of two lines whose ids are equal"), (1, 11, "another line"), (2, 12, "the first of two lines whose ids are equal!")]
+    assert similar_lines(spark.createDataFrame(lines, "id long, proof long, line string")).count() == 0
 
 
 def test_near_copies_of_lines_are_dropped(spark, odd_docs):
