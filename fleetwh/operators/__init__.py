@@ -1,7 +1,7 @@
 """Reusable DataFrame operators behind the warehouse jobs."""
 
 from fleetwh.operators.history import close_versions, flag_closed, reclose
-from fleetwh.operators.incremental import high_watermark, lookback_scan, new_files, rows_after
+from fleetwh.operators.incremental import fetch_new_files, high_watermark, lookback_scan, new_files, rows_after, rows_of_keys
 from fleetwh.operators.numbering import number_rows
 from fleetwh.operators.ordered import next_in_key, ordinal_in_key, running_totals_in_key
 from fleetwh.operators.lineage import materialize
@@ -13,6 +13,7 @@ __all__ = [
     "asof_join",
     "close_versions",
     "count_overlaps",
+    "fetch_new_files",
     "flag_closed",
     "high_watermark",
     "interval_lookup",
@@ -24,6 +25,7 @@ __all__ = [
     "ordinal_in_key",
     "reclose",
     "rows_after",
+    "rows_of_keys",
     "running_totals_in_key",
     "winning_segments",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetwh.functions.keys import clean_plate
 from fleetwh.functions.time import wall_time
-from fleetwh.operators.incremental import high_watermark, lookback_scan, new_files
+from fleetwh.operators.incremental import fetch_new_files, high_watermark, lookback_scan, new_files, rows_of_keys
 from fleetwh.operators.lineage import materialize
 from fleetwh.operators.numbering import number_rows
 from fleetwh.operators.store import TableStore
@@ -57,7 +57,7 @@ def load_new_waybills(store: TableStore, files: DataFrame) -> DataFrame:
     """
     if store.exists("fact_waybills"):
         loaded = store.read("fact_waybills").select(F.concat("waybill_num", F.lit(".xml")).alias("file_name"))
-        files = new_files(files, loaded, ["file_name"])
+        files = fetch_new_files(files, loaded, "file_name", "landed_at")
     batch = parse_waybill_files(files)
     store.write(append={"waybill_quarantine": batch.quarantine, "fact_waybills": batch.fact()})
     return store.read("fact_waybills")
@@ -274,7 +274,7 @@ def extend_fact_rides(store: TableStore, movement: DataFrame, rides: DataFrame,
     last_id = high_watermark(existing, "ride_id") or 0
     rides = lookback_scan(rides, "dt", latest, ORDER_LOOKBACK)
     shifts = lookback_scan(shifts, "work_start_dt", latest, SHIFT_LOOKBACK)
-    new = drop_replays(numbered_facts(movement, rides, last_id))
+    new = drop_replays(numbered_facts(rows_of_keys(movement, "ride", rides, "ride_id"), rides, last_id))
     first_arrival = high_watermark(new.select(F.col("ride_arrival_dt").alias("_a")).agg(F.min("_a").alias("_a")), "_a")
     recent = existing if first_arrival is None else existing.where(F.col("ride_arrival_dt") >= wall_time(first_arrival))
     cond = [new[c].eqNullSafe(recent[c]) for c in DUPLICATE_KEY]

@@ -45,7 +45,7 @@ _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_rec
 
 # Comments and processing instructions vanish and character data leaves a mark; what is left must be one root element.
 _NO_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA(\[).*?\]\]>"
-_ONE_ROOT = r"(?s)\A\x{FEFF}?\s*(?:<!DOCTYPE[^>]*>\s*)?<([^\s/>]+)(?>[^>]*/>|.*?</\1\s*>)\s*\z"
+_ONE_ROOT = r"""(?s)\A\x{FEFF}?\s*(?:<!DOCTYPE[^>]*>\s*)?<([^\s/>]+)(?>(?:[^>"']++|"[^"]*"|'[^']*')*+(?<=/)>|.*?</\1\s*>)\s*\z"""
 
 SHIFT_COLUMNS = ["waybill_num", "issue_dt", "car_plate_num", "work_start_dt", "work_end_dt", "driver_pers_num"]
 

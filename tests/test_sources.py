@@ -96,8 +96,9 @@ def test_only_one_root_element_makes_a_waybill_file_and_each_is_parsed_once(spar
     # Made-up endings: the first three are well-formed, the others are not.
     endings = ["", "\n<!-- end </waybills> -->\n", "<?done yes?>", "text", "<open>", "<waybills></waybills>", "<![CDATA[x]]>"]
     rows = [(f"wb{i}.xml", T(2024, 1, 15), WAYBILL + e) for i, e in enumerate(endings)]
+    rows.append(("wb7.xml", T(2024, 1, 15), WAYBILL.replace("<waybills>", "<waybills note='ends with />' by=\"me\">")))
     batch = parse_waybill_files(spark.createDataFrame(rows, FILES))
-    assert sorted(r.waybill_num for r in batch.fact().collect()) == ["wb0", "wb1", "wb2"]
+    assert sorted(r.waybill_num for r in batch.fact().collect()) == ["wb0", "wb1", "wb2", "wb7"]
     assert sorted(tuple(r)[::2] for r in batch.quarantine.collect()) == [(f"wb{i}.xml", "malformed") for i in range(3, 7)]
     plan = batch.fact()._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("from_xml") + plan.lower().count("xmltostructs") == 1
