@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 from decimal import Decimal
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from fleetwh.functions.time import OPEN_END
-from fleetwh.plans import clients, settlement
+from fleetwh.plans import balances, clients, settlement
 from fleetwh.plans.dimensions import dim_clients_load
 from fleetwh.plans.facts import fact_payments_load, fact_rides_load
 from tests.compare import normalized
@@ -165,9 +166,9 @@ JOBS = {
     "payment_ride_candidates": clients.payment_ride_candidates,
     "unpaid_rides": clients.unpaid_rides,
     "rep_clients_hist_load": clients.rep_clients_hist_load,
-    "client_current_balance": clients.client_current_balance,
-    "top_debtors": clients.top_debtors,
-    "payment_delay_profile": clients.payment_delay_profile,
+    "client_current_balance": balances.client_current_balance,
+    "top_debtors": balances.top_debtors,
+    "payment_delay_profile": balances.payment_delay_profile,
     "ride_payment_settlement": settlement.ride_payment_settlement,
     "unapplied_payment_causes": settlement.unapplied_payment_causes,
 }
@@ -191,25 +192,51 @@ def test_tables(spark, data_root, scale, name):
     assert found == wanted, (list((found - wanted).elements())[:3], list((wanted - found).elements())[:3])
 
 
-def test_settlement_of_random_rides_with_ties(spark):
-    # Made-up rides and payments: few times, prices and phones, so that most of them tie.
-    import random
-
-    rng = random.Random(4)
-    minute = lambda most: dt.datetime(2024, 1, 5, 10, rng.randrange(most))
+def random_tables(spark, seed, minutes):
+    """Made-up rides and payments with few times, prices and phones, so that most of them tie: as tables and as plain rows."""
+    rng = random.Random(seed)
+    minute = lambda most: dt.datetime(2024, 1, 5, 10) + dt.timedelta(minutes=rng.randrange(most))
     price = lambda: rng.choice([None, Decimal("1.00"), Decimal("2.00")])
-    rides = [(i, minute(40), rng.choice([None, minute(60)]), price(), rng.choice("ab")) for i in range(300)]
-    payments = [(i, minute(60), rng.choice("ABC"), price() or Decimal("3.00")) for i in range(300)]
+    rides = [(i, minute(minutes * 2 // 3), rng.choice([None, minute(minutes)]), price(), rng.choice("ab")) for i in range(300)]
+    payments = [(i, minute(minutes), rng.choice("ABC"), price() or Decimal("3.00")) for i in range(300)]
     versions = [(card.lower(), card, dt.datetime(2024, 1, 1), OPEN_END) for card in "AB"] + [("b", "A", dt.datetime(2024, 1, 2), OPEN_END)]
     tables = [
         (rides, "ride_id long, ride_arrival_dt timestamp_ntz, ride_start_dt timestamp_ntz, price_amt decimal(12,2), client_phone_num string"),
         (payments, "transaction_id long, transaction_dt timestamp_ntz, card_num string, transaction_amt decimal(12,2)"),
         (versions, "phone_num string, card_num string, start_dt timestamp_ntz, end_dt timestamp_ntz"),
     ]
-    facts, paid, dim = (spark.createDataFrame(rows, schema) for rows, schema in tables)
     as_rows = lambda rows, schema: [SimpleNamespace(**dict(zip((c.split()[0] for c in schema.split(", ")), r))) for r in rows]
-    wanted = Books(*(as_rows(*t) for t in tables))
+    return [spark.createDataFrame(*t) for t in tables], Books(*(as_rows(*t) for t in tables))
+
+
+def test_settlement_of_random_rides_with_ties(spark):
+    (facts, paid, dim), wanted = random_tables(spark, 4, 60)
     settled = settlement.settle_rides(facts, paid, clients.payment_client_match(paid, dim))
     assert normalized(settled.collect()) == normalized(wanted.ride_payment_settlement())
     causes = settlement.payment_causes(settled, facts, paid, dim)
     assert normalized(causes.collect()) == normalized(wanted.unapplied_payment_causes())
+
+
+@pytest.mark.parametrize(("seed", "minutes"), [(1, 60), (2, 300), (3, 2000), (5, 20000)])
+def test_balances_and_delays_of_random_rides_with_ties(spark, seed, minutes):
+    (facts, paid, dim), wanted = random_tables(spark, seed, minutes)
+    matches = clients.payment_client_match(paid, dim)
+    assert normalized(balances.client_balances(facts, matches).collect()) == normalized(wanted.client_current_balance())
+    assert normalized(balances.delay_profile(facts, matches).collect()) == normalized(wanted.payment_delay_profile())
+
+
+def test_last_ride_whose_later_payment_is_dropped(spark):
+    # Made up for the test: the last ride is the second candidate of the payment with the largest id.
+    at = lambda hour, minute=0: dt.datetime(2024, 1, 5, hour, minute)
+    one = Decimal("1.00")
+    rides = [(1, at(10), at(10, 5), one, "a"), (2, at(12), at(12, 5), one, "a")]
+    payments = [(7, at(15), "A", one), (9, at(12, 30), "A", one)]
+    facts = spark.createDataFrame(
+        rides, "ride_id long, ride_arrival_dt timestamp_ntz, ride_start_dt timestamp_ntz, price_amt decimal(12,2), client_phone_num string"
+    )
+    matches = spark.createDataFrame(
+        [(i, "a", card, when, amount) for i, when, card, amount in payments],
+        "transaction_id long, phone_num string, card_num string, transaction_dt timestamp_ntz, transaction_amt decimal(12,2)",
+    )
+    found = balances.client_balances(facts, matches).collect()
+    assert [tuple(r) for r in found] == [("a", 3, 0, Decimal("3.00"), Decimal("0.00"), at(12))]
