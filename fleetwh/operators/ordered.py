@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetwh.operators.keys import encode_keys
 
 _BK = "_bk"
+_LAST_BUCKET = (1 << 63) - 1
 
 
 def ordinal_in_key(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, name: str) -> DataFrame:
@@ -80,16 +81,17 @@ def running_totals_in_key(
 ) -> DataFrame:
     """Running sums in a RANGE frame: over rows of the key whose ``order_col`` is
     at most this row's, peers included; rows with a NULL ``order_col`` sort last
-    and, being peers of each other, all see the key's grand totals.
+    and, being peers of each other, all see the key's grand totals. ``bucket`` may
+    split these rows, too: each of their buckets gets its own copy of the totals.
     """
-    base = df.withColumn(_BK, bucket)
+    base = df.withColumn(_BK, F.coalesce(bucket, F.lit(_LAST_BUCKET)))
     for name, expr in sums.items():
         base = base.withColumn(f"_v_{name}", expr)
     b, ks = encode_keys(base, keys)
     totals = b.groupBy(*ks, _BK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
-    earlier = Window.partitionBy(*ks).orderBy(F.col(_BK).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*ks).orderBy(_BK).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(*ks, _BK, *[F.sum(f"_t_{n}").over(earlier).alias(f"_p_{n}") for n in sums])
-    grand = totals.groupBy(*ks).agg(*[F.sum(f"_t_{n}").alias(f"_g_{n}") for n in sums])
+    grand = totals.select(*ks, _BK, *[F.sum(f"_t_{n}").over(Window.partitionBy(*ks)).alias(f"_g_{n}") for n in sums])
 
     timed = b.where(F.col(order_col).isNotNull())
     w = Window.partitionBy(*ks, _BK).orderBy(order_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -98,7 +100,7 @@ def running_totals_in_key(
     timed = timed.join(before, [*ks, _BK])
     for n in sums:
         timed = timed.withColumn(n, _add_sums(F.col(f"_p_{n}"), F.col(f"_i_{n}")).cast(types[n]))
-    untimed = b.where(F.col(order_col).isNull()).join(grand, ks)
+    untimed = b.where(F.col(order_col).isNull()).join(grand, [*ks, _BK])
     for n in sums:
         untimed = untimed.withColumn(n, F.col(f"_g_{n}").cast(types[n]))
     keep = [*df.columns, *sums]

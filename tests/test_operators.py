@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -59,9 +60,11 @@ def test_next_in_key_matches_lead(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_running_totals_match_a_range_window(spark):
+@pytest.mark.parametrize("untimed", [None, 1 << 40])
+def test_running_totals_match_a_range_window(spark, untimed):
     df = spark.createDataFrame(random_rows(400), SCHEMA)
-    got = running_totals_in_key(df, ["k"], "t", hour_index(F.col("t")), {"s": F.col("v")}, {"s": "bigint"})
+    bucket = hour_index(F.col("t")) if untimed is None else F.coalesce(hour_index(F.col("t")), F.lit(untimed) + F.col("id") % 5)
+    got = running_totals_in_key(df, ["k"], "t", bucket, {"s": F.col("v")}, {"s": "bigint"})
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last()).rangeBetween(Window.unboundedPreceding, 0)
     want = df.select("id", F.sum("v").over(w).alias("s"))
     assert sorted(got.select("id", "s").collect()) == sorted(want.collect())
