@@ -25,8 +25,14 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one or more languages the model knows; texts that are null or have no letters go."""
-    found = learn_document_languages(docs).predict(F.col("text"))
+    """Documents in one or more languages the model knows; texts that are null or have no letters go.
+
+    Where no document has a language label, no language can be learned, and all documents stay.
+    """
+    model = learn_document_languages(docs)
+    if not model.languages:
+        return docs
+    found = model.predict(F.col("text"))
     marked = docs.select(F.struct("*").alias("document"), found.alias("found"))
     known = (F.col("found.lang") != UNDETERMINED) & (F.greatest("found.score", "found.window_score") >= LEAST_LANGUAGE_SCORE)
     return marked.where(known).select("document.*")
