@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PARTS = 16
+
 
 def url_host(url: Column) -> Column:
     """The lower-case host of a URL, without user, port and final dot; empty when there is none."""
@@ -47,6 +49,14 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
+def _part(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_PARTS)).cast("int")
+
+
+def _in_all_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+
+
 def match_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Evaluate every capture against the list entries active when it was fetched.
 
@@ -58,24 +68,27 @@ def match_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     A page may be captured several times, and its id may be null: only host and
     fetch time decide.
 
-    All intervals of a domain form one row, so a join brings each capture at
-    most one row per level of its host, however often the lists changed; a host
-    with very many captures is spread like any other rows.
+    Each distinct host is matched with the lists once, with one row for all intervals
+    of a domain, and the captures then meet at most one row on their host. Both joins
+    also split their keys in ``_PARTS``, for which the list's side is repeated: a
+    top-level domain or a host may hold a large share of all rows.
     """
     histories = intervals.groupBy("domain").agg(
         F.collect_list(F.struct("category", "valid_from", "valid_to")).alias("history")
     )
     hosts = captures.select("page_id", "fetched_at", url_host(F.col("url")).alias("host"))
-    active = lambda e: (e["valid_from"] <= F.col("fetched_at")) & (e["valid_to"].isNull() | (F.col("fetched_at") < e["valid_to"]))
-    matched = (
-        hosts.withColumn("domain", F.explode(host_and_parents(F.col("host"))))
-        .join(histories, "domain")
-        .withColumn("entry", F.array_min(F.filter("history", active)))
-        .where("entry is not null")
-        .groupBy("host", "fetched_at")
-        .agg(F.min(F.struct((-F.length("domain")).alias("shortness"), "domain", "entry")).alias("found"))
+    levels = hosts.select("host").distinct().select("host", F.explode(host_and_parents(F.col("host"))).alias("domain"))
+    listed = (
+        levels.withColumn("part", _part("host")).join(_in_all_parts(histories), ["domain", "part"])
+        .groupBy("host").agg(F.collect_list(F.struct("domain", "history")).alias("lists"))  # at most one per level
     )
-    return hosts.join(matched, ["host", "fetched_at"], "left").select(
+    active = lambda e: (e["valid_from"] <= F.col("fetched_at")) & (e["valid_to"].isNull() | (F.col("fetched_at") < e["valid_to"]))
+    entries = F.transform("lists", lambda d: F.struct(
+        (-F.length(d["domain"])).alias("shortness"), d["domain"].alias("domain"), F.array_min(F.filter(d["history"], active)).alias("entry")
+    ))
+    found = F.array_min(F.filter(entries, lambda e: e["entry"].isNotNull()))
+    met = hosts.withColumn("part", _part("fetched_at")).join(_in_all_parts(listed), ["host", "part"], "left").withColumn("found", found)
+    return met.select(
         "page_id", "fetched_at", "host", F.col("found").isNotNull().alias("blocked"),
         "found.domain", "found.entry.category", "found.entry.valid_from", "found.entry.valid_to",
     )

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import zlib
 
 import numpy as np
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
 from fleetwh.llm import bpe, language_id, packing, text_quality
+from fleetwh.llm.byte_cnn import FILTERS, WIDTHS, WINDOW, ByteCnn, text_windows
 from fleetwh.llm.nearest import nearest_vectors
 from fleetwh.llm.tables import read_table
 from fleetwh.llm.url_filters import match_captures, validity_intervals
@@ -37,6 +39,12 @@ def test_documents_in_several_known_languages_stay(spark):
     assert {r.doc_id for r in kept.where("doc_id >= 240").collect()} == {1000}
 
 
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert keep_known_languages(spark, docs, "").count() == 2
+    assert keep_known_languages(spark, docs.limit(0), "").count() == 0
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r.doc_id: r.quality for r in read_table(spark, folder, "labels").collect()}
@@ -111,6 +119,34 @@ def test_captures_meet_the_lists_of_their_day(spark):
     }
 
 
+def test_random_captures_against_a_plain_loop(spark):
+    # Made-up hosts, most of them below one domain.
+    rng = random.Random(7)
+    day = lambda: dt.datetime(2024, 1, rng.randrange(1, 20))
+    domains = ["org", "a.org", "b.a.org", "c.b.a.org", "d.com", "com"]
+    changes = [(rng.choice(domains), rng.choice(["spam", "adult", None]), day(), rng.random() < 0.6) for _ in range(40)]
+    captures = [(i, f"http://{rng.choice(['x.', ''])}{rng.choice(domains)}/{i}", day()) for i in range(300)]
+
+    def listed(domain, category, at):
+        own = [(when, not on) for d, c, when, on in changes if (d, c) == (domain, category) and when <= at]
+        return bool(own) and not max(own)[1]
+
+    def entry(url, at):
+        labels = url.split("/")[2].split(".")
+        for domain in (".".join(labels[i:]) for i in range(len(labels))):
+            found = [c for c in (None, "adult", "spam") if listed(domain, c, at)]
+            if found:
+                return domain, found[0]
+        return None, None
+
+    lists = validity_intervals(spark.createDataFrame(changes, "domain string, category string, changed_at timestamp, listed boolean"))
+    table = spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp")
+    found = {r.page_id: (r.domain, r.category) for r in match_captures(table, lists).collect()}
+    assert found == {i: entry(url, at) for i, url, at in captures}
+    assert match_captures(table.limit(0), lists).count() == 0
+    assert not any(r.blocked for r in match_captures(table, lists.limit(0)).collect())
+
+
 def test_each_capture_of_a_page_is_judged_at_its_own_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     lists = validity_intervals(spark.createDataFrame(
@@ -135,3 +171,39 @@ def test_bulk_merging_and_the_neighbour_test_agree_with_merging_word_by_word():
     alone = [tokenizer.merge(tokenizer.texts[a] + tokenizer.texts[b]) == [a, b] for a, b in zip(left.tolist(), right.tolist())]
     assert tokenizer.neighbours_stay(left, right).tolist() == alone
     assert len(set(alone)) == 2
+
+
+def test_network_equals_a_direct_convolution():
+    rng = np.random.default_rng(9)
+    network = ByteCnn(
+        {w: rng.normal(size=(w, 256, FILTERS)).astype(np.float32) for w in WIDTHS},
+        rng.normal(size=(FILTERS * len(WIDTHS) + 1, 3)).astype(np.float32),
+    )
+    texts = [b"", b"a", rng.bytes(WINDOW), rng.bytes(5 * WINDOW + 7)]
+    for text, found in zip(texts, network.text_logits(texts)):
+        for window, scores in zip(text_windows(text), found, strict=True):
+            strongest = [
+                max(0, max(sum(w[i, window[at + i], f] for i in range(width)) for at in range(WINDOW - width + 1)))
+                for width, w in network.filters.items() for f in range(FILTERS)
+            ]
+            assert np.allclose(np.array([*strongest, 1]) @ network.dense, scores, atol=1e-3)
+
+
+def test_quality_of_odd_texts(spark, odd_docs):
+    learn = lambda label: text_quality.learn_quality(odd_docs.select(F.col("doc_id").alias("id"), "text", label.alias("label")))
+    network = learn(F.col("doc_id") % 2)
+    odd = odd_docs.select("text").union(spark.createDataFrame([("long text " * 100_000,), (None,), ("",)], "text string"))
+    scores = [r.score for r in odd.select(text_quality.quality_score(network, F.col("text")).alias("score")).collect()]
+    assert len(scores) == odd.count() and all(0 <= s <= 1 for s in scores) and scores[-1] == scores[-2]
+    assert learn(F.lit(1)) is None and learn(F.lit(None).cast("int")) is None
+    untaught = odd.select(text_quality.quality_score(None, F.col("text")).alias("score")).distinct().collect()
+    assert [r.score for r in untaught] == [0.5]
+    assert odd.limit(0).select(text_quality.quality_score(network, F.col("text"))).count() == 0
+
+
+def test_empty_tables_of_languages_and_tokens(spark, odd_docs):
+    empty = odd_docs.limit(0)
+    definition = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    assert bpe.decode_ids(bpe.encode_texts(empty, definition), definition).count() == 0
+    model = language_id.learn_languages(odd_docs.select(F.col("doc_id").alias("id"), "text", F.lit("aa").alias("label")))
+    assert empty.select(model.predict(F.col("text")).alias("found")).collect() == []
