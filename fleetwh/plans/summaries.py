@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwh.functions.time import hour_index, seconds_between, wall_time
 from fleetwh.operators.keys import encode_keys
+from fleetwh.operators.lineage import materialize
 from fleetwh.operators.ordered import next_in_key
 from fleetwh.operators.temporal import asof_join, winning_segments
 from fleetwh.plans.dimensions import dim_cars_load, dim_clients_load, dim_drivers_load
@@ -120,6 +121,7 @@ def _per_driver(df: DataFrame, key: str, *aggs) -> DataFrame:
 def driver_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """January totals per driver, joining rides with the payout, speeding and overtime reports."""
     facts, shifts = rides_and_shifts(spark, source_dir)
+    facts = materialize(facts)  # five branches read them
     drivers = dim_drivers_load(spark, source_dir)
 
     def in_month(c):
@@ -164,7 +166,10 @@ def driver_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def car_days(facts: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Per car and day: facts, seconds from arrival to end, and seconds under shifts."""
+    """Per car and day: facts, seconds from arrival to end, and seconds under shifts.
+
+    Days are listed up to the one after the last shift's start, so a shift with a mistyped, far-off end stays small.
+    """
     busy = facts.groupBy("car_plate_num", F.to_date("ride_arrival_dt").alias("day")).agg(
         F.count(F.lit(1)).alias("facts_cnt"),
         F.sum(seconds_between("ride_arrival_dt", "ride_end_dt")).alias("busy_seconds"),
@@ -176,9 +181,11 @@ def car_days(facts: DataFrame, shifts: DataFrame) -> DataFrame:
         F.when(F.col("_seg_start") > F.col("work_start_dt"), F.timestamp_add("MICROSECOND", F.lit(-1), F.col("_seg_start")))
         .otherwise(F.col("work_start_dt")),
     )
-    days = own.select(
+    last_start = shifts.where("work_end_dt >= work_start_dt").agg(F.max(F.to_date("work_start_dt"))).first()[0]
+    last_day = F.date_add(F.lit(last_start).cast("date"), 1)
+    days = own.where(F.to_date("work_start_dt") <= last_day).select(
         "car_plate_num", "work_start_dt", "work_end_dt",
-        F.explode(F.sequence(F.to_date("work_start_dt"), F.to_date("work_end_dt"))).alias("day"),
+        F.explode(F.sequence(F.to_date("work_start_dt"), F.least(F.to_date("work_end_dt"), last_day))).alias("day"),
     )
     day_start = F.col("day").cast("timestamp_ntz")
     covered = days.select(

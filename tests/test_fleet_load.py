@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from fleetwh.plans.fleet_load import fleet_load
+from fleetwh.plans.summaries import car_days
 
 HOUR = dt.timedelta(hours=1)
 START = dt.datetime(2024, 1, 5)
@@ -44,3 +45,14 @@ def test_far_off_end_and_no_rides(spark):
     shifts = [("B", START - HOUR, dt.datetime(9999, 1, 1)), ("A", START, START + HOUR / 2)]
     assert load(spark, rides, shifts) == [(START, 1, 1)]
     assert load(spark, [], shifts) == []
+
+
+def test_car_days_of_a_shift_with_a_far_off_end(spark):
+    facts = spark.createDataFrame([("A", START, START + HOUR)], RIDES)
+    shifts = spark.createDataFrame(
+        [("1", "A", START, dt.datetime(9999, 1, 1)), ("2", "B", START + 24 * HOUR, START + 49 * HOUR)], "waybill_num string, " + SHIFTS
+    )
+    found = {(r.car_plate_num, r.day.day): (r.busy_seconds, r.shift_seconds) for r in car_days(facts, shifts).collect()}
+    day = 24 * 3600
+    assert found == {("A", 5): (3600, day), ("A", 6): (0, day), ("A", 7): (0, day), ("B", 6): (0, day), ("B", 7): (0, 3600)}
+    assert car_days(facts, shifts.limit(0)).count() == 1

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetwh.plans import clients, facts, quality, reports, summaries
+from fleetwh.plans import balances, clients, facts, fleet_load, quality, reports, summaries
 
 
 def plan_of(df) -> str:
@@ -16,7 +16,7 @@ def plan_of(df) -> str:
     [
         facts.fact_rides_load, reports.rep_drivers_payments_load, clients.payment_client_match_load,
         clients.rep_clients_hist_load, quality.waybill_conflicts, summaries.car_version_at_ride,
-        reports.rep_drivers_overtime_load,
+        reports.rep_drivers_overtime_load, balances.client_current_balance, fleet_load.fleet_peak_load,
     ],
 )
 def test_no_python_udf_or_cartesian_product(spark, data_root, job):
@@ -44,7 +44,7 @@ def test_every_query_says_what_it_does():
 
     from fleetwh.plans import dimensions, payment_slots, warehouse
 
-    modules = [clients, dimensions, facts, payment_slots, quality, reports, summaries, warehouse]
+    modules = [balances, clients, dimensions, facts, fleet_load, payment_slots, quality, reports, summaries, warehouse]
     missing = []
     for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
