@@ -2,111 +2,27 @@
 
 The history report has a row for every ride with every later payment of its
 price. These reports need only its last row per client, or a payment's first
-ride. They count a ride's payments and keep the two first rides of each payment
-as running values over time, so their work grows with the rides and payments,
-not with their pairs.
+ride, so they count these rows and don't pair rides with payments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwh.functions.time import hour_index, seconds_between
-from fleetwh.operators.keys import encode_keys
+from fleetwh.functions.time import seconds_between
 from fleetwh.operators.lineage import materialize
 from fleetwh.plans.clients import payment_client_match_load
-from fleetwh.plans.facts import fact_rides_load
+from fleetwh.plans.facts import client_rides
+from fleetwh.plans.history_rows import count_history_rows, first_candidates, rides_meet_payments
 
 #: A client's rides are spread over so many parts before they meet its last row.
 _PARTS = 16
 
 
-def _larger(one: Column, other: Column) -> Column:
-    return F.when(one.isNotNull() & other.isNotNull(), F.greatest(one, other))
-
-
-def rides_meet_payments(facts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Rides and payments by phone and amount, each with what it needs to know of the others.
-
-    A ride's row (``transaction_id`` null) has ``later``, the number of payments after
-    its arrival. A payment's row has ``first_rides``, the first two rides that arrived
-    before it: by start, cancelled ones last, then by id.
-
-    The second smallest of a growing set is the smallest value that ever lost a
-    comparison with the smallest. Both run within an hour, and one row per hour
-    carries them on, so a busy phone and price are spread over their hours.
-    """
-    ride = F.struct(F.col("ride_start_dt").isNull().alias("cancelled"), "ride_start_dt", "ride_id", "ride_arrival_dt")
-    rides = facts.select(
-        F.col("client_phone_num").alias("phone_num"), F.col("price_amt").alias("amount"), F.col("ride_arrival_dt").alias("at"),
-        ride.alias("ride"), F.lit(None).cast("long").alias("transaction_id"),
-    )
-    payments = matches.where("phone_num is not null and transaction_amt is not null").select(
-        "phone_num", F.col("transaction_amt").alias("amount"), F.col("transaction_dt").alias("at"),
-        F.lit(None).cast(rides.schema["ride"].dataType).alias("ride"), "transaction_id",
-    )
-    both, keys = encode_keys(rides.unionByName(payments).withColumn("hour", hour_index("at")), ["phone_num", "amount"])
-    # A payment doesn't pay for a ride that arrives at its own time, so payments come first.
-    in_hour = Window.partitionBy(*keys, "hour").orderBy("at", F.col("transaction_id").isNull())
-    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.min("ride").over(in_hour.rowsBetween(Window.unboundedPreceding, -1))
-    both = (
-        both.withColumns({"least": F.min("ride").over(so_far), "paid": F.count("transaction_id").over(so_far), "before": before})
-        .withColumn("loser", _larger(F.col("ride"), F.col("before")))
-        .withColumn("second", F.min("loser").over(so_far))
-        .drop("before")
-    )
-    both = materialize(both)
-    hours = both.groupBy(*keys, "hour").agg(
-        F.min("ride").alias("ride"), F.min("loser").alias("loser"), F.count("transaction_id").alias("n")
-    )
-    every_hour = Window.partitionBy(*keys)
-    earlier = every_hour.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        hours.withColumn("least_before", F.min("ride").over(earlier))
-        .withColumn("loser", F.least("loser", _larger(F.col("ride"), F.col("least_before"))))
-        .select(
-            *keys, "hour", "least_before", F.min("loser").over(earlier).alias("second_before"),
-            (F.sum("n").over(every_hour) - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("from_here"),
-        )
-    )
-    known = F.array_compact(F.array("least_before", "second_before", "least", "second"))
-    return both.join(carried, [*keys, "hour"]).select(
-        "phone_num", "amount", "at", "ride", "transaction_id",
-        (F.col("from_here") - F.col("paid")).alias("later"),
-        F.when(F.col("transaction_id").isNotNull(), F.slice(F.array_sort(known), 1, 2)).alias("first_rides"),
-    )
-
-
-def first_candidates(met: DataFrame) -> DataFrame:
-    """``transaction_id, transaction_dt, phone_num, ride, match_rank``: the first two rides each payment may be for.
-
-    A card of several phones can pay for rides of each, so their rides are ranked together.
-    """
-    found = met.where("transaction_id is not null").select(
-        "transaction_id", F.col("at").alias("transaction_dt"), "phone_num", F.explode("first_rides").alias("ride")
-    )
-    rank = F.row_number().over(Window.partitionBy("transaction_id").orderBy("ride"))
-    return found.withColumn("match_rank", rank).where("match_rank <= 2")
-
-
 def client_balances(facts: DataFrame, matches: DataFrame) -> DataFrame:
     """Each phone's running totals as of its latest arrival, as its last row in the client history has them."""
-    met = materialize(rides_meet_payments(facts, matches))
-    # The history drops a payment's second ride if it is paid within an hour of its arrival.
-    dropped = materialize(
-        first_candidates(met)
-        .where((F.col("match_rank") == 2) & (F.col("transaction_dt") < F.timestamp_add("HOUR", F.lit(1), F.col("ride.ride_arrival_dt"))))
-        .select("ride.ride_id", "transaction_id")
-    )
-    counts = dropped.groupBy("ride_id").agg(F.count("*").alias("dropped"))
-    rides = met.where("transaction_id is null").select("phone_num", "amount", "ride.*", "later")
-    alone = F.col("cancelled") | (F.col("later") == 0)  # such a ride has a row without a payment
-    rides = materialize(
-        rides.join(counts, "ride_id", "left").fillna(0, ["dropped"])
-        .withColumns({"alone": alone, "rows": F.col("later") + alone.cast("long")})
-    )
+    rides, dropped = count_history_rows(facts, matches)
     last = rides.where("rows > dropped").groupBy("phone_num").agg(
         F.max_by(F.struct(*rides.drop("phone_num").columns), F.struct("ride_arrival_dt", "ride_id")).alias("last")
     )
@@ -169,7 +85,7 @@ def delay_profile(facts: DataFrame, matches: DataFrame) -> DataFrame:
 
 def client_current_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each client's latest running totals: rides, cancellations, spend and debt."""
-    return client_balances(fact_rides_load(spark, source_dir), payment_client_match_load(spark, source_dir))
+    return client_balances(client_rides(spark, source_dir), payment_client_match_load(spark, source_dir))
 
 
 def top_debtors(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
@@ -179,4 +95,4 @@ def top_debtors(spark: SparkSession, source_dir: str, limit: int = 100) -> DataF
 
 def payment_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long after arrival each client's rides are paid, per payment day."""
-    return delay_profile(fact_rides_load(spark, source_dir), payment_client_match_load(spark, source_dir))
+    return delay_profile(client_rides(spark, source_dir), payment_client_match_load(spark, source_dir))

@@ -10,7 +10,8 @@ from types import SimpleNamespace
 import pytest
 
 from fleetwh.functions.time import OPEN_END
-from fleetwh.plans import balances, clients, settlement
+from fleetwh.operators.lineage import materialize
+from fleetwh.plans import balances, clients, history_rows, settlement
 from fleetwh.plans.dimensions import dim_clients_load
 from fleetwh.plans.facts import fact_payments_load, fact_rides_load
 from tests.compare import normalized
@@ -225,6 +226,27 @@ def test_balances_and_delays_of_random_rides_with_ties(spark, seed, minutes):
     assert normalized(balances.delay_profile(facts, matches).collect()) == normalized(wanted.payment_delay_profile())
 
 
+@pytest.mark.parametrize(("seed", "minutes"), [(1, 60), (2, 300), (3, 2000)])
+def test_history_of_random_rides_with_ties(spark, seed, minutes):
+    (facts, paid, dim), wanted = random_tables(spark, seed, minutes)
+    assert normalized(clients.client_history(facts, paid, dim).collect()) == normalized(wanted.rep_clients_hist_load())
+
+
+def test_history_keeps_no_pairs_between_its_steps(spark, monkeypatch):
+    (facts, paid, dim), wanted = random_tables(spark, 2, 300)
+    sizes = []
+
+    def measured(df):
+        kept = materialize(df)
+        sizes.append(kept.count())
+        return kept
+
+    for module in (clients, history_rows):
+        monkeypatch.setattr(module, "materialize", measured)
+    rows = clients.client_history(facts, paid, dim).count()
+    assert max(sizes) <= len(wanted.rides) + len(wanted.matches) < rows / 10
+
+
 def test_last_ride_whose_later_payment_is_dropped(spark):
     # Made up for the test: the last ride is the second candidate of the payment with the largest id.
     at = lambda hour, minute=0: dt.datetime(2024, 1, 5, hour, minute)
