@@ -145,6 +145,14 @@ def _merge_slot_totals(previous: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def unseen_lines(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Lines of each file's first copy that are not among those ``seen`` in earlier batches."""
+    copies = seen.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("_first"))
+    own_copy = batch.join(copies, FILE_KEY, "left").where("_first is null or _first = landed_at").drop("_first")
+    # Lines seen are few bytes on disk but many rows, so they are merged, not broadcast.
+    return first_copy_lines(own_copy).join(seen.hint("merge"), [*FILE_KEY, "landed_at", "line_no"], "left_anti")
+
+
 def start_payment_ingest(source: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Load each payment file (folder, file_name) once, from the copy seen first.
 
@@ -160,9 +168,7 @@ def start_payment_ingest(source: DataFrame, root: str, checkpoint: str, availabl
         if epoch is None:
             return
         seen = tables.read("payment_lines_seen", PAYMENT_LINE_SCHEMA, before=epoch)
-        copies = seen.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("_first"))
-        own_copy = batch.join(copies, FILE_KEY, "left").where("_first is null or _first = landed_at").drop("_first")
-        lines = first_copy_lines(own_copy).join(seen, [*FILE_KEY, "landed_at", "line_no"], "left_anti")
+        lines = unseen_lines(batch, seen)
         parsed = parse_payment_lines(lines, dedupe=False)
         last_id = tables.state("last_id", LAST_ID_SCHEMA).agg(F.max("max_id")).first()[0] or 0
         order = [F.col(c).asc_nulls_first() for c in PAYMENT_ORDER]

@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from fleetwh.sources.tables import SOURCE_SCHEMAS
 from fleetwh.streaming import jobs
 from tests.test_sources import WAYBILL
 
@@ -176,3 +177,13 @@ def test_a_log_in_one_batch_is_flushed_and_later_events_still_load(spark, scratc
         facts = jobs.ride_stream_fact(spark, out).collect()
         assert len(facts) == len({r.ride_id for r in facts}) == ride
         assert {r.driver_pers_num for r in facts} == {"7"}
+
+
+def test_lines_seen_before_are_not_broadcast(spark, scratch):
+    at = dt.datetime(2024, 1, 5)
+    batch = spark.createDataFrame([("f", "a", i, "x", at) for i in range(1, 5)], SOURCE_SCHEMAS["payment_lines"])
+    batch.where("line_no < 3").select(*jobs.PAYMENT_LINE_SCHEMA.fieldNames()).write.parquet(f"{scratch}/seen")
+    fresh = jobs.unseen_lines(batch, spark.read.parquet(f"{scratch}/seen"))
+    assert sorted(r.line_no for r in fresh.collect()) == [3, 4]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "LeftAnti" in line and "BroadcastHashJoin" in line] == []
