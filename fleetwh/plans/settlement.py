@@ -20,7 +20,7 @@ from fleetwh.operators.row_streams import map_key_runs
 from fleetwh.operators.temporal import asof_join
 from fleetwh.plans.clients import payment_client_match
 from fleetwh.plans.dimensions import dim_clients_load
-from fleetwh.plans.facts import fact_payments_load, fact_rides_load
+from fleetwh.plans.facts import client_rides, fact_payments_load
 
 SETTLEMENT_SCHEMA = (
     "ride_id bigint, transaction_id bigint, phone_num string, amount decimal(12,2), "
@@ -130,8 +130,8 @@ def payment_causes(settlement: DataFrame, facts: DataFrame, payments: DataFrame,
 # --- jobs over a source folder ----------------------------------------------
 
 def _settled_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    facts = materialize(fact_rides_load(spark, source_dir))
-    payments = materialize(fact_payments_load(spark, source_dir))
+    facts = materialize(client_rides(spark, source_dir))
+    payments = materialize(fact_payments_load(spark, source_dir).drop("source_file"))
     clients = materialize(dim_clients_load(spark, source_dir))
     return settle_rides(facts, payments, payment_client_match(payments, clients)), facts, payments, clients
 
