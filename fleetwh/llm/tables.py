@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwh.session import checkpoint_root
+from fleetwh.operators.lineage import materialize
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -17,9 +15,7 @@ def settle(df: DataFrame) -> DataFrame:
     re-read, several branches share one computation, and Spark knows the
     table's real size when it picks a join.
     """
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize(df)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Skew-safe operators against brute-force Python on small random tables with odd rows."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -11,12 +12,14 @@ from fleetwh.functions.time import hour_index
 from fleetwh.operators import (
     asof_join,
     interval_lookup,
+    materialize,
     next_in_key,
     number_rows,
     ordinal_in_key,
     running_totals_in_key,
 )
 from fleetwh.operators.temporal import count_overlaps
+from fleetwh.session import checkpoint_root
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -124,3 +127,14 @@ def test_count_overlaps_matches_pairwise_count(spark):
         for w, k, s, e in valid
     }
     assert got == want
+
+
+def test_kept_rows_take_little_disk(spark):
+    def size(folder):
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = size(folder)
+    rows = materialize(spark.range(200_000, numPartitions=2).selectExpr("id", "concat('the same long text for group ', id % 10) as text"))
+    assert rows.where("text = 'the same long text for group 3'").count() == 20_000
+    assert size(folder) - before < 200_000 * 8
