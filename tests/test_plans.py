@@ -1,6 +1,7 @@
 """Physical plans: no Python in the hot path, no cartesian products, pruned and pushed-down scans."""
 
 import os
+import re
 
 import pytest
 
@@ -39,6 +40,20 @@ def test_watermark_filter_reaches_the_scan(spark, data_root):
     assert "ReadSchema: struct<dt:timestamp_ntz,client_phone:string>" in plan
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_replays_and_shifts_share_a_shuffle_of_the_facts(spark, data_root, no_broadcasts):
+    plan = plan_of(facts.fact_rides_load(spark, os.path.join(data_root, "sf0.001")))
+    assert re.search(r"SortMergeJoin \[car_plate_num#\d+, _hr#", plan)
+    assert not re.search(r"Exchange hashpartitioning\(car_plate_num#\d+, _hr#", plan)
+
+
 def test_every_query_says_what_it_does():
     import inspect
 
