@@ -22,6 +22,7 @@ _PARTS = 16
 
 def client_balances(facts: DataFrame, matches: DataFrame) -> DataFrame:
     """Each phone's running totals as of its latest arrival, as its last row in the client history has them."""
+    matches = materialize(matches)
     rides, dropped = count_history_rows(facts, matches)
     last = rides.where("rows > dropped").groupBy("phone_num").agg(
         F.max_by(F.struct(*rides.drop("phone_num").columns), F.struct("ride_arrival_dt", "ride_id")).alias("last")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from fleetwh.plans import balances, clients, facts, fleet_load, quality, reports, summaries
+from fleetwh.plans import balances, clients, facts, fleet_load, history_rows, quality, reports, summaries
 
 
 def plan_of(df) -> str:
@@ -54,6 +54,16 @@ def test_replays_and_shifts_share_a_shuffle_of_the_facts(spark, data_root, no_br
     assert not re.search(r"Exchange hashpartitioning\(car_plate_num#\d+, _hr#", plan)
 
 
+def test_rides_meet_payments_in_one_shuffle(spark):
+    rides = spark.createDataFrame(
+        [], "ride_id long, price_amt decimal(12,2), client_phone_num string, ride_arrival_dt timestamp_ntz, ride_start_dt timestamp_ntz"
+    )
+    matches = spark.createDataFrame(
+        [(1, "a", None, None)], "transaction_id long, phone_num string, transaction_dt timestamp_ntz, transaction_amt decimal(12,2)"
+    )
+    assert plan_of(history_rows.rides_meet_payments(rides, matches)).count("Exchange ") == 1
+
+
 def test_every_query_says_what_it_does():
     import inspect
 
