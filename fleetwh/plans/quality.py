@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwh.functions.keys import personnel_number, strip_trailing_cr
 from fleetwh.functions.time import seconds_between
+from fleetwh.operators.lineage import materialize
 from fleetwh.operators.temporal import count_overlaps
 from fleetwh.plans.facts import fact_waybills_load, payment_batch, waybill_batch
 from fleetwh.sources.payments import FILE_KEY, PAYMENT_HEADER
@@ -72,7 +73,8 @@ def shift_conflicts(shifts: DataFrame) -> DataFrame:
 
 def waybill_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shifts overlapping another shift on the same car or of the same driver."""
-    return shift_conflicts(fact_waybills_load(spark, source_dir))
+    # Overlaps are counted in several passes over the shifts; the files are parsed only once.
+    return shift_conflicts(materialize(fact_waybills_load(spark, source_dir)))
 
 
 def driver_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:

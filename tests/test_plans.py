@@ -64,6 +64,10 @@ def test_rides_meet_payments_in_one_shuffle(spark):
     assert plan_of(history_rows.rides_meet_payments(rides, matches)).count("Exchange ") == 1
 
 
+def test_overlaps_are_counted_over_parsed_waybills(spark, data_root):
+    assert "from_xml" not in plan_of(quality.waybill_conflicts(spark, os.path.join(data_root, "sf0.001")))
+
+
 def test_every_query_says_what_it_does():
     import inspect
 
