@@ -19,7 +19,7 @@ from fleetwh.functions.money import driver_payout
 from fleetwh.operators.lineage import materialize
 from fleetwh.operators.temporal import interval_lookup
 from fleetwh.plans.dimensions import dim_drivers_load
-from fleetwh.plans.facts import DUPLICATE_KEY, event_sequences, fold_ride_events, waybill_batch
+from fleetwh.plans.facts import DUPLICATE_KEY, distinct_events, event_sequences, fold_ride_events, waybill_batch
 from fleetwh.plans.reports import DEFAULT_AS_OF
 from fleetwh.sources.tables import read_source
 
@@ -47,7 +47,7 @@ def _split_at(df: DataFrame, dates: Column) -> DataFrame:
 
 def _states_of_rides(movement: DataFrame) -> DataFrame:
     """Every event in each state of its ride that it belongs to; a ride within one day has one state."""
-    events = movement.repartition("ride").dropDuplicates().withColumn("known_from", next_midnight("dt"))
+    events = distinct_events(movement).withColumn("known_from", next_midnight("dt"))
     dates = F.collect_set("known_from").over(Window.partitionBy("ride"))
     return _split_at(events.withColumn("known_to", F.lit(None).cast("date")).withColumn("_dates", dates), F.col("_dates")).drop("_dates")
 
