@@ -7,14 +7,14 @@ late waybills, payment file inventories and the marks incremental loads use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwh.functions.keys import personnel_number, strip_trailing_cr
 from fleetwh.functions.time import seconds_between
 from fleetwh.operators.lineage import materialize
 from fleetwh.operators.temporal import count_overlaps
-from fleetwh.plans.facts import fact_waybills_load, payment_batch, waybill_batch
+from fleetwh.plans.facts import distinct_events, fact_waybills_load, payment_batch, waybill_batch
 from fleetwh.sources.payments import FILE_KEY, PAYMENT_HEADER
 from fleetwh.sources.tables import read_source
 
@@ -24,33 +24,31 @@ REGULAR_SEQUENCES = ["READY,BEGIN,END", "READY,CANCEL"]
 def event_sequences(movement: DataFrame) -> DataFrame:
     """Per ride: its events joined by ',' in ``movement_id`` order and in time order.
 
-    A ride holds a handful of events, so each group is small.
+    Rides pass a task one after the other, each with its handful of events, so
+    a task's memory does not grow with its number of rides.
     """
-    events = movement.dropDuplicates()
-    grouped = events.groupBy("ride").agg(
-        F.sort_array(F.collect_list(F.struct("movement_id", "event"))).alias("_by_id"),
-        F.sort_array(F.collect_list(F.struct("dt", "movement_id", "event"))).alias("_by_dt"),
+    in_order = Window.partitionBy("ride").orderBy("movement_id")
+    events = F.collect_list(F.struct("dt", "movement_id", "event")).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return grouped.select(
+    rides = distinct_events(movement).select("ride", events.alias("_events"), F.row_number().over(in_order).alias("_place")).where("_place = 1")
+    by_id = F.sort_array(F.transform("_events", lambda x: F.struct(x["movement_id"], x["event"])))
+    return rides.select(
         "ride",
-        F.array_join(F.transform("_by_id", lambda x: x["event"]), ",").alias("event_seq"),
-        F.array_join(F.transform("_by_dt", lambda x: x["event"]), ",").alias("_seq_by_dt"),
+        F.array_join(F.transform(by_id, lambda x: x["event"]), ",").alias("event_seq"),
+        F.array_join(F.transform(F.sort_array("_events"), lambda x: x["event"]), ",").alias("_seq_by_dt"),
     )
 
 
 def sequence_anomalies(movement: DataFrame, rides: DataFrame) -> DataFrame:
-    seqs = event_sequences(movement)
     orders = rides.select(F.col("ride_id").alias("ride")).distinct().withColumn("in_rides", F.lit(True))
-    seen = seqs.join(orders, "ride", "left").select(
-        "ride", "event_seq",
-        F.coalesce(F.col("in_rides"), F.lit(False)).alias("in_rides"),
-        (F.col("event_seq") != F.col("_seq_by_dt")).alias("out_of_order"),
+    # A ride without events has the empty sequence, which is irregular, too.
+    seen = event_sequences(movement).join(orders, "ride", "full").select(
+        "ride", F.coalesce("event_seq", F.lit("")).alias("event_seq"),
+        F.coalesce("in_rides", F.lit(False)).alias("in_rides"),
+        F.coalesce(F.col("event_seq") != F.col("_seq_by_dt"), F.lit(False)).alias("out_of_order"),
     )
-    odd = seen.where(~F.col("event_seq").isin(REGULAR_SEQUENCES) | ~F.col("in_rides") | F.col("out_of_order"))
-    silent = orders.join(seqs.select("ride"), "ride", "left_anti").select(
-        "ride", F.lit("").alias("event_seq"), F.lit(True).alias("in_rides"), F.lit(False).alias("out_of_order")
-    )
-    return odd.unionByName(silent)
+    return seen.where(~F.col("event_seq").isin(REGULAR_SEQUENCES) | ~F.col("in_rides") | F.col("out_of_order"))
 
 
 def event_sequence_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from fleetwh.plans import balances, clients, facts, fleet_load, history_rows, quality, reports, summaries
+from fleetwh.sources.tables import read_source
 
 
 def plan_of(df) -> str:
@@ -64,6 +65,14 @@ def test_rides_meet_payments_in_one_shuffle(spark):
     assert plan_of(history_rows.rides_meet_payments(rides, matches)).count("Exchange ") == 1
 
 
+def test_events_are_sorted_once_and_not_remembered(spark, data_root, no_broadcasts):
+    folder = os.path.join(data_root, "sf0.001")
+    plan = plan_of(facts.ride_event_sequences(spark, folder))
+    assert "Aggregate" not in plan and plan.count("Sort [ride#") == 1
+    plan = plan_of(quality.event_sequences(read_source(spark, folder, "movement")))
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+
+
 def test_overlaps_are_counted_over_parsed_waybills(spark, data_root):
     assert "from_xml" not in plan_of(quality.waybill_conflicts(spark, os.path.join(data_root, "sf0.001")))
 
