@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +23,7 @@ from fleetwh.operators.lineage import materialize
 from fleetwh.operators.numbering import number_rows
 from fleetwh.plans.dimensions import DIM_CLIENTS_COLUMNS, CLIENT_TIES, client_versions, version_order
 from fleetwh.plans.facts import (
-    DUPLICATE_KEY, FACT_PAYMENTS_COLUMNS, FACT_RIDES_COLUMNS, PAYMENT_ORDER, attach_drivers, drop_replays,
+    DUPLICATE_KEY, FACT_PAYMENTS_COLUMNS, FACT_RIDES_COLUMNS, PAYMENT_ORDER, attach_drivers, distinct_events, drop_replays,
     fold_ride_events, ride_event_sequences_of,
 )
 from fleetwh.plans.reports import add_offence_counts, count_earlier_offences, speeding_rides
@@ -201,18 +201,18 @@ def _fold_final(tables: EpochTables, epoch: int, events: DataFrame, rides: DataF
     and without replays of facts already emitted.
 
     A replay shares its arrival time with the fact it repeats, so only earlier
-    facts arriving no sooner than this batch's first arrival are compared; the
+    facts arriving no sooner than this batch's first event are compared; the
     bound reaches the Parquet scan.
     """
     folded = fold_ride_events(ride_event_sequences_of(events, rides))
-    first_arrival = folded.agg(F.min("ride_arrival_dt")).first()[0]
+    first_arrival = events.agg(F.min("dt")).first()[0]
     earlier = tables.read("fact_rides", RIDE_FACT_SCHEMA, before=epoch)
     if first_arrival is not None:
         earlier = earlier.where(F.col("ride_arrival_dt") >= wall_time(first_arrival))
     cond = [folded[c].eqNullSafe(earlier[c]) for c in DUPLICATE_KEY]
     fresh = folded.join(earlier.select(*DUPLICATE_KEY), cond, "left_anti")
     numbered = number_rows(fresh, [F.col("ride"), F.col("movement_id")], "ride_id", last_id)
-    return attach_drivers(drop_replays(numbered), shifts).select(*FACT_RIDES_COLUMNS)
+    return attach_drivers(drop_replays(numbered), shifts, numbered).select(*FACT_RIDES_COLUMNS)
 
 
 def start_ride_event_fold(
@@ -233,18 +233,16 @@ def start_ride_event_fold(
         if epoch is None:
             return
         parts = state_parts(batch, "ride")
-        events = materialize(
-            tables.state("open_rides", MOVEMENT, parts).unionByName(tables.state("rides_over", MOVEMENT))
-            .unionByName(batch).dropDuplicates()
-        )
         previous = tables.state("clock", CLOCK_SCHEMA).first()
         seen = batch.agg(F.max("dt")).first()[0]
         high = max((t for t in (seen, previous and previous["max_dt"]) if t is not None), default=None)
         last_id = (previous["max_id"] if previous else None) or 0
-        judged = events.groupBy("ride").agg(F.max("dt").alias("_last"), F.max(F.col("event").isin(CLOSING_EVENTS)).alias("_over"))
-        waits = F.lit(True) if high is None else F.col("_last") >= wall_time(high - EVENT_LATENESS)
-        state = F.when(~F.col("_over"), "open").when(waits, "over").otherwise("final").alias("_state")
-        events = events.join(judged.select("ride", state), "ride")
+        of_ride = Window.partitionBy("ride")
+        over = F.max(F.col("event").isin(CLOSING_EVENTS)).over(of_ride)
+        waits = F.lit(True) if high is None else F.max("dt").over(of_ride) >= wall_time(high - EVENT_LATENESS)
+        state = F.when(~over, "open").when(waits, "over").otherwise("final")
+        waiting = tables.state("open_rides", MOVEMENT, parts).unionByName(tables.state("rides_over", MOVEMENT))
+        events = materialize(distinct_events(waiting.unionByName(batch)).withColumn("_state", state))
         of = lambda name: events.where(F.col("_state") == name).drop("_state")
         attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("fact_rides", _fold_final(tables, epoch, of("final"), rides, shifts, last_id))
