@@ -327,7 +327,7 @@ def start_client_versions(source: DataFrame, root: str, checkpoint: str, availab
         touched = open_rows.join(phones, "phone_num", "left_semi").drop("deleted_flag", "end_dt")
         versions = touched.unionByName(new)
         closed = flag_closed(close_versions(versions, "phone_num", version_order(CLIENT_TIES), bucketed=True))
-        closed = closed.select(*DIM_CLIENTS_COLUMNS)
+        closed = materialize(closed.select(*DIM_CLIENTS_COLUMNS))
         attempt = tables.begin(epoch, checkpoint, number)
         attempt.write("closed_versions", closed.where(F.col("deleted_flag") == "Y"))
         still_open = untouched.select(*DIM_CLIENTS_COLUMNS).unionByName(closed.where(F.col("deleted_flag") == "N"))
