@@ -6,8 +6,10 @@ import os
 import pytest
 
 from fleetwh.operators.store import TableStore
+from fleetwh.plans.clients import client_history
+from fleetwh.plans.dimensions import read_dimension
 from fleetwh.plans.facts import fact_payments_load, fact_waybills_load
-from fleetwh.plans.warehouse import TABLES, WEEKLY_RUNS, run_warehouse, warehouse_successive_runs
+from fleetwh.plans.warehouse import TABLES, WEEKLY_RUNS, read_table, run_warehouse, warehouse_successive_runs
 
 
 def test_rerun_from_a_reopened_store_adds_nothing(spark, data_root, scratch):
@@ -23,6 +25,16 @@ def test_rerun_from_a_reopened_store_adds_nothing(spark, data_root, scratch):
     assert sorted(map(tuple, TableStore(spark, root).read("fact_rides").collect())) == before
 
 
+def test_stored_client_history_has_a_row_per_ride_and_is_read_in_full(spark, data_root, scratch):
+    store = TableStore(spark, os.path.join(scratch, "warehouse"))
+    counts = run_warehouse(spark, os.path.join(data_root, "odd"), store, dt.date(2024, 1, 30))
+    rides, payments = store.read("fact_rides"), store.read("fact_payments")
+    history = sorted(map(str, read_table(store, "rep_clients_hist").collect()))
+    assert history == sorted(map(str, client_history(rides, payments, read_dimension(store, "dim_clients")).collect()))
+    assert counts.where("table_name = 'rep_clients_hist'").first().rows_cnt == len(history)
+    assert store.read("rep_clients_hist").count() <= rides.count() < len(history)
+
+
 def test_results_do_not_depend_on_partition_count(spark, data_root):
     from fleetwh.plans.facts import fact_rides_load
 
