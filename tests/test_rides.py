@@ -1,9 +1,10 @@
 """Event folding, driver lookup and replay removal on small hand-built logs."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
-from fleetwh.plans.facts import fact_rides
+from fleetwh.plans.facts import fact_rides, late_rides_after_cut
 
 T = dt.datetime
 MOVE = "movement_id long, ride long, car_plate_num string, event string, dt timestamp_ntz"
@@ -86,3 +87,8 @@ def test_replayed_order_is_kept_once_with_the_first_id(spark):
     out = fact_rides(spark.createDataFrame(movement, MOVE), spark.createDataFrame(rides, RIDES),
                      spark.createDataFrame([], SHIFTS)).collect()
     assert [(r.ride_id, r.client_phone_num) for r in out] == [(1, "+70000000001")]
+
+
+def test_late_rides_read_parsed_shifts_instead_of_waybill_files(spark, data_root):
+    late = late_rides_after_cut(spark, os.path.join(data_root, "odd"))
+    assert not [file for file in late.inputFiles() if "waybill_files" in file]
