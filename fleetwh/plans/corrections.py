@@ -24,6 +24,8 @@ from fleetwh.plans.reports import DEFAULT_AS_OF
 from fleetwh.sources.tables import read_source
 
 KNOWN = ("known_from", "known_to")
+# What tells facts apart, finds their drivers and counts for payouts.
+PAYOUT_COLUMNS = ["ride", "movement_id", *DUPLICATE_KEY, "ride_start_dt", "price_amt", "distance_val"]
 
 
 def next_midnight(at: Column | str) -> Column:
@@ -61,13 +63,15 @@ def _without_replays(facts: DataFrame) -> DataFrame:
     return split.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
 
 
-def facts_as_known(movement: DataFrame, rides: DataFrame, shifts: DataFrame) -> DataFrame:
+def facts_as_known(movement: DataFrame, rides: DataFrame, shifts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Ride facts with their drivers, and from which midnight until which they were known so.
 
     ``shifts`` has ``landed_at`` besides the columns of the waybill fact. The rows
-    without ``known_to`` are the facts as they are known now.
+    without ``known_to`` are the facts as they are known now. Only ``columns`` of the
+    facts are kept, if given; they include those of ``DUPLICATE_KEY``, ``ride`` and ``movement_id``.
     """
     folded = fold_ride_events(event_sequences(_states_of_rides(movement), rides, KNOWN), KNOWN)
+    folded = folded.select(*KNOWN, *columns) if columns else folded
     facts = materialize(_without_replays(folded).withColumn("_day", F.to_date("ride_arrival_dt")))
     first_day, last_day = facts.agg(F.min("_day"), F.max("_day")).first()
     landed = shifts.select(
@@ -169,9 +173,10 @@ def card_transfers(dues: DataFrame, drivers: DataFrame, as_of: dt.date) -> DataF
 # --- jobs over a source folder ----------------------------------------------
 
 def known_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ride facts of a source folder, with the midnights between which they were known so."""
+    """What payouts need of the ride facts of a source folder, with the midnights between which they were known so."""
+    shifts = waybill_batch(spark, source_dir).shifts
     return facts_as_known(
-        read_source(spark, source_dir, "movement"), read_source(spark, source_dir, "rides"), waybill_batch(spark, source_dir).shifts
+        read_source(spark, source_dir, "movement"), read_source(spark, source_dir, "rides"), shifts, PAYOUT_COLUMNS
     )
 
 

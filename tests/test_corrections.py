@@ -56,3 +56,8 @@ def test_transfers(spark, payouts):
                 wanted.append((at, driver, card, due[driver] - transferred[driver]))
                 transferred[driver] = due[driver]
     assert normalized(corrections.driver_card_transfers(spark, folder).collect()) == normalized(wanted)
+
+
+def test_payouts_keep_no_addresses_or_phones_between_steps(spark, data_root):
+    known = corrections.known_facts(spark, os.path.join(data_root, "odd"))
+    assert not {"point_from_txt", "point_to_txt", "client_phone_num"} & set(known.columns)
