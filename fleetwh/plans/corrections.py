@@ -174,7 +174,8 @@ def card_transfers(dues: DataFrame, drivers: DataFrame, as_of: dt.date) -> DataF
 
 def known_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """What payouts need of the ride facts of a source folder, with the midnights between which they were known so."""
-    shifts = waybill_batch(spark, source_dir).shifts
+    # Shifts are read several times, and parsing waybills costs more than reading them.
+    shifts = materialize(waybill_batch(spark, source_dir).shifts)
     return facts_as_known(
         read_source(spark, source_dir, "movement"), read_source(spark, source_dir, "rides"), shifts, PAYOUT_COLUMNS
     )

@@ -61,3 +61,8 @@ def test_transfers(spark, payouts):
 def test_payouts_keep_no_addresses_or_phones_between_steps(spark, data_root):
     known = corrections.known_facts(spark, os.path.join(data_root, "odd"))
     assert not {"point_from_txt", "point_to_txt", "client_phone_num"} & set(known.columns)
+
+
+def test_payouts_read_parsed_shifts_instead_of_waybill_files(spark, data_root):
+    known = corrections.known_facts(spark, os.path.join(data_root, "odd"))
+    assert not [file for file in known.inputFiles() if "waybill_files" in file]
